@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,6 +34,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return v
+    if isinstance(v, (datetime.date, pd.Timestamp)):
+        return str(pd.Timestamp(v))
     return v
 
 
