@@ -1,4 +1,4 @@
-"""Plain NumPy versions of the models, used as brute-force references."""
+"""Plain NumPy versions of the models, used as brute-force checks."""
 
 from __future__ import annotations
 
