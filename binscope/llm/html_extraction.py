@@ -156,6 +156,7 @@ _MAIN_TEXT = (
     "<h1>{5}</h1><p>{40}</p><p>{3}</p><p>{90}</p>",
     "<h1>{9}</h1><p>{30}</p><h2>{3}</h2><ul><li>{6}</li><li>{12}</li><li>{2}</li></ul><ol><li>{9}</li></ol><blockquote>{20}</blockquote><p>{1}</p>",
     "<header><h1>{7}</h1></header><div>{60}</div><div>{8}</div><table><tr><td>{2}</td><td>{3}</td></tr></table><pre>{15}</pre>",
+    "<h1>{6}</h1>" + "<p>{2}</p><p>{3}</p><p>{6}</p><p>{12}</p><p>{25}</p><p>{50}</p><p>{100}</p>" * 3,
 )
 _ASIDE = (
     "<nav><ul><li>{link}</li><li>{link}</li></ul></nav>",
