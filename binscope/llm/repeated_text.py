@@ -9,8 +9,9 @@ for all others is induced from them:
    Neighbouring strings with one anchor form a block of text.
 2. Blocks are sorted by anchor and content. Of blocks with equal content all but
    the earliest are repeated from end to end.
-3. Where different blocks share an anchor, they may have only some strings in
-   common. Just these blocks are looked at string by string, in the same way.
+3. Different blocks with one anchor may have some strings in common, but only if
+   they agree on the ``SIDE`` bytes before or behind the anchor. Just these
+   blocks are looked at string by string, in the same way.
 
 Within a batch of documents repeats are settled before anything is shuffled, so
 a passage that stands in a third of all documents sends one row per batch.
@@ -29,12 +30,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 WINDOW = 100
 GRAM = 32
+SIDE = (WINDOW - GRAM) // 2  # a string has at least so many bytes on one side of its anchor
 SLICE = 1 << 20
 
 _PLACE_BITS = 21  # holds a place inside a slice
 _ODD = np.random.default_rng(7).integers(1 << 62, 1 << 63, 8, np.uint64) * 2 + 1
 _BYTES = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64) * 2 + np.arange(256, dtype=np.uint64)
-_ROWS = "key long, block long, doc_id long, start int, size int, settled boolean"
+_ROWS = "key long, block long, doc_id long, start int, size int, sides int"
+_SETTLED = -1
+_NO_ID = -(1 << 63)
 _LEFT = StructType().add("kept", "binary").add("spans", ArrayType(StructType().add("start", "integer").add("end", "integer")))
 _SPANS = "doc_id long, start int, size int, repeated boolean"
 
@@ -62,7 +66,7 @@ def _hash_of_strings(grams: np.ndarray, start: np.ndarray, size: np.ndarray) ->
 
 
 def anchored_blocks(raw: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(key, block, start, size) of the blocks of one slice of text: anchor's hash, content's hash and place."""
+    """(key, block, start, size, sides) of the blocks of one slice of text: hashes of anchor and content, place, and ``_sides``."""
     grams = gram_hashes(raw)
     place = np.arange(len(grams), dtype=np.uint64)
     lowest = (grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | place
@@ -74,10 +78,22 @@ def anchored_blocks(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     anchor = (lowest & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     start = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
     sizes = np.diff(np.r_[start, len(anchor)]) + WINDOW - 1
-    return grams[anchor[start]], _hash_of_strings(grams, start, sizes), start, sizes
+    return grams[anchor[start]], _hash_of_strings(grams, start, sizes), start, sizes, _sides(grams, anchor[start])
 
 
-def _settle(key, block, doc, start, size) -> tuple[np.ndarray, np.ndarray]:
+def _sides(grams: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """15 bits of the hash of the bytes before each anchor and 15 of those behind it; 0 where the text ends before."""
+    sides = []
+    for first in (anchor - SIDE, anchor + GRAM):
+        last = first + SIDE - GRAM
+        inside = (first >= 0) & (last < len(grams))
+        at = np.where(inside, first, 0)
+        mixed = _mixed(grams[at] * _ODD[4] + grams[np.where(inside, last, 0)])
+        sides.append(np.where(inside, (mixed >> np.uint64(49)).astype(np.int64) | 1, 0))
+    return (sides[0] << 15 | sides[1]).astype(np.int32)
+
+
+def _settle(key, block, doc, start) -> tuple[np.ndarray, np.ndarray]:
     """(order, later): rows sorted by key, block and place, and which of them repeat an earlier row."""
     order = np.lexsort((start, doc, block, key))
     same = lambda x: x[order][1:] == x[order][:-1]
@@ -90,9 +106,9 @@ def _rows(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Rows to shuffle for the strings found in one batch of documents."""
     if not found:
         return
-    key, block, doc, start, size = (np.concatenate(x) for x in zip(*found))
-    order, later = _settle(key, block, doc, start, size)
-    key, block, doc, start, size = (x[order] for x in (key, block, doc, start, size))
+    key, block, doc, start, size, sides = (np.concatenate(x) for x in zip(*found))
+    order, later = _settle(key, block, doc, start)
+    key, block, doc, start, size, sides = (x[order] for x in (key, block, doc, start, size, sides))
     # Settled rows only travel along, so they are spread evenly; those that touch are joined.
     a = np.flatnonzero(later)
     a = a[np.lexsort((start[a], doc[a]))]
@@ -108,9 +124,9 @@ def _rows(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         np.r_[doc[open_rows], doc[a][b]],
         np.r_[start[open_rows], start[a][b]].astype(np.int32),
         np.r_[size[open_rows], reach - start[a][b]].astype(np.int32),
-        np.r_[np.zeros(open_rows.sum(), bool), np.ones(len(b), bool)],
+        np.r_[sides[open_rows], np.full(len(b), _SETTLED)].astype(np.int32),
     ]
-    yield pa.record_batch([pa.array(c) for c in columns], names=["key", "block", "doc_id", "start", "size", "settled"])
+    yield pa.record_batch([pa.array(c) for c in columns], names=["key", "block", "doc_id", "start", "size", "sides"])
 
 
 def _slices(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -125,8 +141,8 @@ def _find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
             for at, raw in _slices(text):
-                key, block, start, size = anchored_blocks(raw)
-                found.append((key, block, np.full(len(key), doc), start + at, size))
+                key, block, start, size, sides = anchored_blocks(raw)
+                found.append((key, block, np.full(len(key), doc), start + at, size, sides))
         yield from _rows(found)
 
 
@@ -143,7 +159,8 @@ def _find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if len(here):
                     size = np.full(len(here), WINDOW)
                     key = _hash_of_strings(gram_hashes(raw), here - at, size)
-                    found.append((key, np.zeros(len(here), np.uint64), np.full(len(here), doc), here, size))
+                    same = np.zeros(len(here), np.uint64)
+                    found.append((key, same, np.full(len(here), doc), here, size, same.astype(np.int32)))
         yield from _rows(found)
 
 
@@ -154,16 +171,19 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
 
     def decide(rows: pa.Table) -> pa.RecordBatch:
-        settled = rows.filter(rows.column("settled"))
-        rows = rows.filter(pc.invert(rows.column("settled")))
-        key, block, doc, start, size = (rows.column(i).to_numpy() for i in range(5))
-        order, later = _settle(key, block, doc, start, size)
-        key, block, doc, start, size = (x[order] for x in (key, block, doc, start, size))
+        is_settled = pc.equal(rows.column("sides"), _SETTLED)
+        settled = rows.filter(is_settled)
+        rows = rows.filter(pc.invert(is_settled))
+        key, block, doc, start, size, sides = (rows.column(i).to_numpy() for i in range(6))
+        order, later = _settle(key, block, doc, start)
+        key, block, doc, start, size, sides = (x[order] for x in (key, block, doc, start, size, sides))
         changed = lambda x: np.r_[True, x[1:] != x[:-1]][: len(x)]
-        kind = changed(key) | changed(block)
-        run = np.cumsum(changed(key)) - 1
-        shared = np.bincount(run, kind)[run] > 1 if len(run) else kind
-        rest = kind & shared
+        kind = np.flatnonzero(changed(key) | changed(block))  # the earliest of each content
+        run = np.cumsum(changed(key[kind]))
+        rest = np.zeros(len(key), bool)
+        for side in (sides[kind] >> 15, sides[kind] & 0x7FFF):
+            _, which, count = np.unique(run << 15 | side, return_inverse=True, return_counts=True)
+            rest[kind[(side > 0) & (count[which] > 1)]] = True
         columns = [np.r_[x[later], y, x[rest]] for x, y in zip((doc, start, size), (settled.column(i).to_numpy() for i in (2, 3, 4)))]
         repeated = np.r_[np.ones(later.sum() + len(settled), bool), np.zeros(rest.sum(), bool)]
         return pa.record_batch([*map(pa.array, columns), pa.array(repeated)], names=["doc_id", "start", "size", "repeated"])
@@ -216,10 +236,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     long_texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
     by_block = _compared(long_texts.mapInArrow(_find_blocks, _ROWS))
-    listed = lambda spans: spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("places"))
-    placed = texts.repartition("doc_id")
-    unsure = placed.join(listed(by_block.where("not repeated")), "doc_id").select("doc_id", "text", "places")
+    # The key is never null, so that both joins below can read the texts from one shuffle.
+    key = F.coalesce("doc_id", F.lit(_NO_ID)).alias("_key")
+    listed = lambda spans: spans.groupBy(key).agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    placed = texts.select("doc_id", "text", key).repartition("_key")
+    unsure = placed.join(listed(by_block.where("not repeated")), "_key").select("doc_id", "text", "places")
     by_string = _compared(unsure.mapInArrow(_find_strings, _ROWS))
     repeats = by_block.where("repeated").unionByName(by_string.where("repeated"))
-    found = placed.join(listed(repeats), "doc_id", "left").withColumn("_r", _without("text", "places"))
+    found = placed.join(listed(repeats), "_key", "left").withColumn("_r", _without("text", "places"))
     return found.select("doc_id", "text", "_r.kept", "_r.spans")

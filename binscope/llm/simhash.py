@@ -120,8 +120,10 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
     returned as connect it, never all pairs.
     """
     masks = ", ".join(f"(({keep}L & fingerprint) ^ {flip}L) | {tag}L" for keep, tag, flip in _variants(distance))
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
         prints.select("fingerprint")
+        .repartition(parts, "fingerprint")  # a fixed number: each row becomes many
         .distinct()
         .select(F.explode(F.expr(f"array({masks})")).alias("variant"), "fingerprint")
         .repartition("variant")
