@@ -36,7 +36,9 @@ SLICE = 1 << 20
 _PLACE_BITS = 21  # holds a place inside a slice
 _ODD = np.random.default_rng(7).integers(1 << 62, 1 << 63, 8, np.uint64) * 2 + 1
 _BYTES = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64) * 2 + np.arange(256, dtype=np.uint64)
-_ROWS = "key long, block long, doc_id long, start int, size int, sides int"
+#: What differs from row to row stands together, so that shuffled rows compress well.
+_ROWS = "block long, key long, start int, size int, sides int, doc_id long"
+_COLUMNS = ["key", "block", "doc_id", "start", "size", "sides"]
 _SETTLED = -1
 _NO_ID = -(1 << 63)
 _LEFT = StructType().add("kept", "binary").add("spans", ArrayType(StructType().add("start", "integer").add("end", "integer")))
@@ -78,19 +80,22 @@ def anchored_blocks(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     anchor = (lowest & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     start = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
     sizes = np.diff(np.r_[start, len(anchor)]) + WINDOW - 1
-    return grams[anchor[start]], _hash_of_strings(grams, start, sizes), start, sizes, _sides(grams, anchor[start])
+    return grams[anchor[start]], _hash_of_strings(grams, start, sizes), start, sizes, _sides(grams, anchor[start], start)
 
 
-def _sides(grams: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """15 bits of the hash of the bytes before each anchor and 15 of those behind it; 0 where the text ends before."""
-    sides = []
+def _sides(grams: np.ndarray, anchor: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """In one number: the anchor's place in its block, and 8 bits each for the bytes before and behind it.
+
+    The 8 bits are part of a hash, or 0 where the text ends before ``SIDE`` bytes.
+    """
+    out = anchor - start
     for first in (anchor - SIDE, anchor + GRAM):
         last = first + SIDE - GRAM
         inside = (first >= 0) & (last < len(grams))
         at = np.where(inside, first, 0)
         mixed = _mixed(grams[at] * _ODD[4] + grams[np.where(inside, last, 0)])
-        sides.append(np.where(inside, (mixed >> np.uint64(49)).astype(np.int64) | 1, 0))
-    return (sides[0] << 15 | sides[1]).astype(np.int32)
+        out = out << 8 | np.where(inside, (mixed >> np.uint64(56)).astype(np.int64) | 1, 0)
+    return out.astype(np.int32)
 
 
 def _settle(key, block, doc, start) -> tuple[np.ndarray, np.ndarray]:
@@ -108,25 +113,26 @@ def _rows(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         return
     key, block, doc, start, size, sides = (np.concatenate(x) for x in zip(*found))
     order, later = _settle(key, block, doc, start)
-    key, block, doc, start, size, sides = (x[order] for x in (key, block, doc, start, size, sides))
+    # Open rows keep the order of the text, in which neighbours are alike and compress well.
+    i = np.sort(order[~later])
     # Settled rows only travel along, so they are spread evenly; those that touch are joined.
-    a = np.flatnonzero(later)
+    a = order[later]
     a = a[np.lexsort((start[a], doc[a]))]
     end = start[a] + size[a]
-    begins = np.r_[True, (doc[a][1:] != doc[a][:-1]) | (start[a][1:] > end[:-1])] if len(a) else np.zeros(0, bool)
+    begins = np.r_[True, (doc[a][1:] != doc[a][:-1]) | (start[a][1:] > end[:-1])][: len(a)]
     b = np.flatnonzero(begins)
     reach = np.maximum.reduceat(end, b) if len(b) else end
-    spread = _mixed(start[a][b].astype(np.uint64) * _ODD[3] + doc[a][b].astype(np.uint64))
-    open_rows = ~later
+    a = a[b]
+    spread = _mixed(start[a].astype(np.uint64) * _ODD[3] + doc[a].astype(np.uint64))
     columns = [
-        np.r_[key[open_rows], spread].view(np.int64),
-        np.r_[block[open_rows], np.zeros(len(b), np.uint64)].view(np.int64),
-        np.r_[doc[open_rows], doc[a][b]],
-        np.r_[start[open_rows], start[a][b]].astype(np.int32),
-        np.r_[size[open_rows], reach - start[a][b]].astype(np.int32),
-        np.r_[sides[open_rows], np.full(len(b), _SETTLED)].astype(np.int32),
+        np.r_[key[i], spread].view(np.int64),
+        np.r_[block[i], np.zeros(len(a), np.uint64)].view(np.int64),
+        np.r_[doc[i], doc[a]],
+        np.r_[start[i], start[a]].astype(np.int32),
+        np.r_[size[i], reach - start[a]].astype(np.int32),
+        np.r_[sides[i], np.full(len(a), _SETTLED)].astype(np.int32),
     ]
-    yield pa.record_batch([pa.array(c) for c in columns], names=["key", "block", "doc_id", "start", "size", "sides"])
+    yield pa.record_batch([pa.array(c) for c in columns], names=_COLUMNS).select([c.split()[0] for c in _ROWS.split(", ")])
 
 
 def _slices(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -174,19 +180,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_settled = pc.equal(rows.column("sides"), _SETTLED)
         settled = rows.filter(is_settled)
         rows = rows.filter(pc.invert(is_settled))
-        key, block, doc, start, size, sides = (rows.column(i).to_numpy() for i in range(6))
+        key, block, doc, start, size, sides = (rows.column(c).to_numpy() for c in _COLUMNS)
         order, later = _settle(key, block, doc, start)
         key, block, doc, start, size, sides = (x[order] for x in (key, block, doc, start, size, sides))
         changed = lambda x: np.r_[True, x[1:] != x[:-1]][: len(x)]
         kind = np.flatnonzero(changed(key) | changed(block))  # the earliest of each content
         run = np.cumsum(changed(key[kind]))
-        rest = np.zeros(len(key), bool)
-        for side in (sides[kind] >> 15, sides[kind] & 0x7FFF):
-            _, which, count = np.unique(run << 15 | side, return_inverse=True, return_counts=True)
-            rest[kind[(side > 0) & (count[which] > 1)]] = True
-        columns = [np.r_[x[later], y, x[rest]] for x, y in zip((doc, start, size), (settled.column(i).to_numpy() for i in (2, 3, 4)))]
-        repeated = np.r_[np.ones(later.sum() + len(settled), bool), np.zeros(rest.sum(), bool)]
-        return pa.record_batch([*map(pa.array, columns), pa.array(repeated)], names=["doc_id", "start", "size", "repeated"])
+        agrees = []
+        for side in (sides[kind] >> 8 & 0xFF, sides[kind] & 0xFF):
+            _, which, count = np.unique(run << 8 | side, return_inverse=True, return_counts=True)
+            agrees.append((side > 0) & (count[which] > 1))
+        # Strings that begin up to the middle need bytes before the anchor in common, those from there on bytes behind it.
+        middle = start[kind] + (sides[kind] >> 16) - SIDE
+        last = start[kind] + size[kind] - WINDOW
+        begin = np.where(agrees[0], start[kind], np.maximum(start[kind], middle))
+        last = np.where(agrees[1], last, np.minimum(last, middle))
+        rest = np.flatnonzero((agrees[0] | agrees[1]) & (begin <= last))
+        unsure = (doc[kind][rest], begin[rest], (last - begin)[rest] + WINDOW)
+        known = [settled.column(c).to_numpy() for c in ("doc_id", "start", "size")]
+        columns = [np.r_[x[later], y, z] for x, y, z in zip((doc, start, size), known, unsure)]
+        repeated = np.r_[np.ones(later.sum() + len(settled), bool), np.zeros(len(rest), bool)]
+        return pa.record_batch([pa.array(columns[0]), *(pa.array(c.astype(np.int32)) for c in columns[1:]), pa.array(repeated)], names=["doc_id", "start", "size", "repeated"])
 
     held = None
     for batch in batches:
