@@ -13,7 +13,6 @@ import heapq
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,13 +41,15 @@ def _classes() -> np.ndarray:
     return table
 
 
-def split_pieces(text: str) -> list[str]:
-    r"""The pieces that are encoded separately, as this pattern splits them:
+def piece_ends(text: str) -> np.ndarray:
+    r"""0 and the ends, in UTF-8 bytes, of the pieces that are encoded separately.
+
+    Pieces are split as by this pattern:
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
     """
     if not text:
-        return []
+        return np.zeros(1, np.int64)
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     kind = _classes()[points]
     start = np.ones(len(points) + 1, bool)
@@ -67,7 +68,11 @@ def split_pieces(text: str) -> list[str]:
         quote, length = quote[short | pair], np.where(short, 1, 2)[short | pair]
         start[quote + 1] = False
         start[quote + 1 + length] = True
-    return [text[a:b] for a, b in pairwise(np.flatnonzero(start).tolist())]
+    ends = np.flatnonzero(start)
+    if points.max() < 0x80:
+        return ends
+    width = 1 + (points >= 0x80).view(np.uint8) + (points >= 0x800) + (points >= 0x10000)
+    return np.r_[0, np.cumsum(width, dtype=np.int64)][ends]
 
 
 class BytePairs:
@@ -85,12 +90,16 @@ class BytePairs:
         }
         self.pairs = HashTable(np.fromiter(pairs, np.int64, len(pairs)))
         self.merged = np.append(np.fromiter(pairs.values(), np.int32, len(pairs)), NEVER)  # the last is for pairs not found
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens = [b""] * self.width
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_ends = np.cumsum([0, *map(len, tokens)])
         self.forget()
 
     def forget(self) -> None:
         """Begin with no known pieces: piece i of ``index`` has the ids from ends[i] to ends[i + 1]."""
-        self.index: dict[str, int] = {}
+        self.index: dict[bytes, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -147,9 +156,8 @@ class BytePairs:
                     heapq.heappush(queue, (r, a))
         return np.array([t for t, p in zip(ids, parts) if p], np.int32)
 
-    def learn_pieces(self, pieces: list[str]) -> None:
-        """Encode distinct ``pieces`` and remember their token ids."""
-        raw = [p.encode("utf-8", "surrogatepass") for p in pieces]
+    def learn_pieces(self, raw: list[bytes]) -> None:
+        """Encode distinct pieces and remember their token ids."""
         whole = np.fromiter((self.ranks.get(r, -1) for r in raw), np.int32, len(raw))
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         known, long = np.flatnonzero(whole >= 0), np.flatnonzero((whole < 0) & (lengths > LONG_PIECE))
@@ -167,36 +175,46 @@ class BytePairs:
                 order.append(group[at : at + step])
                 ids.append(matrix[matrix >= 0])
                 sizes.append((matrix >= 0).sum(axis=1))
-        self.index.update(zip((pieces[i] for i in np.concatenate(order)), range(len(self.index), len(self.index) + len(pieces))))
+        self.index.update(zip((raw[i] for i in np.concatenate(order)), range(len(self.index), len(self.index) + len(raw))))
         self.ids = np.concatenate([self.ids, *ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text; texts of about ``TOGETHER`` characters share their distinct pieces."""
-        held: list[list[str]] = []
+        held: list[bytes] = []
+        ends: list[np.ndarray] = []
         size = 0
         for text in texts:
-            held.append(split_pieces(text))
-            size += len(text)
+            held.append(text.encode("utf-8", "surrogatepass"))
+            ends.append(piece_ends(text))
+            size += len(held[-1])
             if size >= TOGETHER:
-                yield from self._ids(held)
-                held, size = [], 0
-        yield from self._ids(held)
+                yield from self._ids(held, ends)
+                held, ends, size = [], [], 0
+        if held:
+            yield from self._ids(held, ends)
 
-    def _ids(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+    def _ids(self, texts: list[bytes], ends: list[np.ndarray]) -> list[np.ndarray]:
         if len(self.index) > KNOWN_PIECES:
             self.forget()
-        if new := set().union(*texts).difference(self.index):
-            self.learn_pieces(list(new))
-        for pieces in texts:
-            which = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
-            first, sizes = self.ends[which], self.ends[which + 1] - self.ends[which]
-            ends = np.cumsum(sizes)
-            yield self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())]
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes of a sequence of token ids; an unknown id raises KeyError."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        begins = np.cumsum([0, *map(len, texts)])
+        offsets = np.concatenate([[0], *(e[1:] + at for e, at in zip(ends, begins))]).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(texts))]
+        pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if new := [p for p in distinct if p not in self.index]:
+            self.learn_pieces(new)
+        which = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        first, sizes = self.ends[which], self.ends[which + 1] - self.ends[which]
+        last = np.r_[0, np.cumsum(sizes)]
+        ids = self.ids[np.repeat(first - last[:-1], sizes) + np.arange(last[-1])]
+        return np.split(ids, last[np.cumsum([len(e) - 1 for e in ends])[:-1]])
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of a sequence of token ids; ids outside the vocabulary have none."""
+        first, sizes = self.token_ends[ids], self.token_ends[ids + 1] - self.token_ends[ids]
+        last = np.cumsum(sizes)
+        return self.token_bytes[np.repeat(first - last + sizes, sizes) + np.arange(sizes.sum())].tobytes()
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -229,6 +247,6 @@ def codec(rank_file: str) -> tuple[Callable[[Column], Column], Callable[[Column]
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         pairs = _pairs(content.value)
-        return pa.array([None if x is None else pairs.decode(x) for x in ids.to_pylist()], pa.binary())
+        return pa.array([pairs.decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.binary())
 
     return encode, decode

@@ -93,7 +93,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Texts are shuffled once, into ranges of doc_id that begin with a document;
     each range borrows the document that begins the next one.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 8 * partitions  # several to a partition, so that partitions are about even
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_FIRST_ID)).cast("long").alias("_key"))
     steps = F.array(*[F.lit(i / ranges) for i in range(1, ranges + 1)])
     bounds = np.array(keyed.agg(F.percentile_approx("_key", steps, 100 * ranges)).first()[0] or [], np.int64)
@@ -119,7 +120,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     placed = (
         keyed.select("doc_id", "text", "_key", F.explode(places("_key")).alias("_place"))
         .select("doc_id", "text", "_key", "_place.range", "_place.borrowed")
-        .repartition("range")
+        .repartition(partitions, "range")
         .sortWithinPartitions("range", "borrowed", "_key", "text")
         .select("doc_id", "text", "borrowed")
     )

@@ -23,8 +23,8 @@ LIBRARY = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=RANKS, speci
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(st.sampled_from("aabest'''  \n\té1२日.!-lvrd 　x𝒳") | st.characters(codec="utf-8", max_codepoint=0x2FFF), max_size=30), max_size=4))
 def test_same_ids_as_the_library(texts):
-    ids = [x.tolist() for x in PAIRS.encode_all(texts)]
-    assert ids == [LIBRARY.encode_ordinary(t) for t in texts]
+    ids = list(PAIRS.encode_all(texts))
+    assert [x.tolist() for x in ids] == [LIBRARY.encode_ordinary(t) for t in texts]
     assert [PAIRS.decode(x) for x in ids] == [t.encode() for t in texts]
 
 
