@@ -3,8 +3,8 @@
 Models over tens of columns need sums of outer products (a covariance, a
 Newton Hessian). Writing those as hundreds of SQL aggregate expressions makes
 code generation slow, so each partition reduces its Arrow batches with NumPy
-into one row of partial sums, and the driver adds one row per partition. This
-is the shape of a tree aggregation; row data never leaves its task.
+into one row of partial sums, and the executors add those up. The driver gets
+the finished sums only; row data never leaves its task.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ PARTIAL_SCHEMA = "n double, s array<double>, ss array<double>, extra array<doubl
 
 
 def _collect_sum(partials: DataFrame, p: int, extra_len: int):
-    n, s, ss, extra = 0.0, np.zeros(p), np.zeros((p, p)), np.zeros(extra_len)
-    for row in partials.collect():
-        n += row["n"]
-        s += np.asarray(row["s"])
-        ss += np.asarray(row["ss"]).reshape(p, p)
-        if extra_len:
-            extra += np.asarray(row["extra"])
-    return n, s, ss, extra
+    """Sums of all partials: one row per number reaches the driver, however many partitions there are."""
+    numbers = F.posexplode(F.concat(F.array("n"), "s", "ss", "extra")).alias("i", "x")
+    total = np.zeros(1 + p + p * p + extra_len)
+    for i, x in partials.select(numbers).groupBy("i").agg(F.sum("x")).collect():
+        total[i] = x
+    n, s, ss, extra = np.split(total, [1, 1 + p, 1 + p + p * p])
+    return float(n[0]), s, ss.reshape(p, p), extra
 
 
 def centred_cross_products(df: DataFrame, columns: list[str], mean: np.ndarray) -> tuple[float, np.ndarray]:

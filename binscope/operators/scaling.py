@@ -36,8 +36,3 @@ def fit_moments(df: DataFrame, features: list[str]) -> Moments:
     mean = {f: float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i, f in enumerate(features)}
     std = {f: float(row[f"s{i}"]) if row[f"s{i}"] is not None else 0.0 for i, f in enumerate(features)}
     return Moments(n=n, mean=mean, std=std)
-
-
-def standardize(df: DataFrame, moments: Moments, features: list[str], keep: list[str]) -> DataFrame:
-    """Keep columns ``keep`` and replace each feature by its standardized value."""
-    return df.select(*keep, *[moments.scaled(f).alias(f) for f in features])

@@ -30,6 +30,6 @@ def load_campaign_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     beside the loaded table.
     """
     folder = new_run_folder(spark, "load_campaign_exports")
-    loaded, set_aside = exports.load_exports(export_files(spark, data_dir))
+    loaded, set_aside = exports.load_exports(export_files(spark, data_dir), cap=exports.DEFAULT_CAP)
     write_table(set_aside, f"{folder}/set_aside")
     return write_table(loaded, f"{folder}/campaign_exports")

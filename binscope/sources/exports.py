@@ -72,7 +72,7 @@ def eligible(entries: DataFrame, folder: str = "landing/") -> Column:
     )
 
 
-def list_csv_files(entries: DataFrame, cap: int | None = DEFAULT_CAP, folder: str = "landing/") -> DataFrame:
+def list_csv_files(entries: DataFrame, cap: int | None = None, folder: str = "landing/") -> DataFrame:
     """``load_order, path, size_bytes, modified_at`` of the files a load takes.
 
     Only listing columns are read; the cap is an ordered limit on the listing.
@@ -86,8 +86,8 @@ def list_csv_files(entries: DataFrame, cap: int | None = DEFAULT_CAP, folder: st
     return listed.select(F.row_number().over(w).cast("int").alias("load_order"), "path", "size_bytes", "modified_at")
 
 
-def capped_files(entries: DataFrame, cap: int | None = DEFAULT_CAP, folder: str = "landing/") -> DataFrame:
-    """Eligible entries with content, limited to the first ``cap`` paths.
+def capped_files(entries: DataFrame, cap: int | None = None, folder: str = "landing/") -> DataFrame:
+    """Eligible entries with content; with a ``cap``, only the first paths.
 
     The cap becomes a path predicate (path <= the cap-th path), so file
     contents are never sorted or gathered.
@@ -106,6 +106,7 @@ def _records(content: str | None) -> list[list[str]]:
         return []
     if content.startswith("﻿"):
         content = content[1:]
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     return [r for r in csv.reader(io.StringIO(content, newline="")) if r]
 
 
@@ -181,8 +182,8 @@ def typed_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_exports(entries: DataFrame, cap: int | None = DEFAULT_CAP, folder: str = "landing/") -> tuple[DataFrame, DataFrame]:
-    """Typed records of the first ``cap`` eligible files, and the files set aside.
+def load_exports(entries: DataFrame, cap: int | None = None, folder: str = "landing/") -> tuple[DataFrame, DataFrame]:
+    """Typed records of all eligible files, or the first ``cap``, and the files set aside.
 
     The second frame lists ``path, missing`` of files whose header lacks a
     required column.
