@@ -134,7 +134,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     share = min(1.0, sample_rows / max(1, known.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20))
     measured = docs.where(chosen).select("doc_id", statistics("text").alias("x"))
-    rows = measured.join(known.where(chosen), "doc_id").orderBy("doc_id").select("x", "label").toArrow()
+    rows = measured.join(known.where(chosen), "doc_id").select("doc_id", "x", "label").toArrow().sort_by("doc_id")
     x = np.array(rows.column("x").to_pylist(), float)
     return grow_trees(x, rows.column("label").to_numpy().astype(float))
 
