@@ -8,7 +8,7 @@ from binscope.functions.hashing import hex8_bucket
 from binscope.functions.json import json_string_member, slug_root
 from binscope.functions.numeric import rounded_ratio
 from binscope.functions.text import char_count, is_blank, word_count
-from binscope.functions.time import utc_month, utc_month_start, whole_days
+from binscope.functions.time import utc_month, utc_month_start, utc_year, whole_days
 
 __all__ = [
     "char_count",
@@ -19,6 +19,7 @@ __all__ = [
     "slug_root",
     "utc_month",
     "utc_month_start",
+    "utc_year",
     "whole_days",
     "word_count",
 ]

@@ -17,6 +17,11 @@ def utc_month(epoch_seconds: Column) -> Column:
     return F.month(_utc_date(epoch_seconds)).cast("int")
 
 
+def utc_year(epoch_seconds: Column) -> Column:
+    """Calendar year of an epoch-second time read as UTC."""
+    return F.year(_utc_date(epoch_seconds)).cast("int")
+
+
 def utc_month_start(ts_ntz: Column) -> Column:
     """First day of the calendar month of a time-zone-free timestamp."""
     return F.trunc(F.to_date(ts_ntz), "month")

@@ -8,10 +8,11 @@ identity ``(source_file, row_no, copy)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binscope.functions import json_string_member, slug_root, utc_month, whole_days, word_count
+from binscope.operators.features import Recipe, with_copy_number
 
 # Outcome states the analysis learns from, with their label values.
 OUTCOME_LABELS = {"failed": 0, "successful": 1}
@@ -24,6 +25,9 @@ REQUIRED_FOR_FEATURES = ("goal", "staff_pick", "launched_at", "deadline", "creat
 
 IDENTITY = ("source_file", "row_no", "copy")
 
+# The category features are named category_<root>.
+CATEGORY = "category"
+
 # The six numeric features, in matrix order.
 NUMERIC_FEATURES = (
     "goal",
@@ -52,16 +56,6 @@ def category_root(category: Column) -> Column:
     return slug_root(category_slug(category))
 
 
-def with_copy_number(rows: DataFrame, keys: tuple[str, ...] = ("source_file", "row_no")) -> DataFrame:
-    """Number identical rows sharing ``keys`` as copy 1, 2, ...
-
-    Copies of one record are identical, so their order inside a key does not
-    matter; each key holds only the few copies of one record.
-    """
-    w = Window.partitionBy(*keys).orderBy(*keys)
-    return rows.withColumn("copy", F.row_number().over(w).cast("int"))
-
-
 def finished_rows(rows: DataFrame) -> DataFrame:
     """Rows whose state is exactly 'successful' or 'failed', with ``label``."""
     return rows.where(F.col("state").isin(*OUTCOME_LABELS)).withColumn("label", outcome_label(F.col("state")))
@@ -77,19 +71,37 @@ def kept_rows(rows: DataFrame, with_copy: bool = True) -> DataFrame:
     for c in REQUIRED_FOR_FEATURES:
         cond = cond & F.col(c).isNotNull()
     kept = finished_rows(rows).where(cond)
-    return with_copy_number(kept) if with_copy else kept
+    return with_copy_number(kept, IDENTITY[:2]) if with_copy else kept
+
+
+def numeric_features() -> dict[str, Column]:
+    """The numeric features of ``NUMERIC_FEATURES`` as expressions over campaign rows."""
+    values = (
+        F.col("goal").cast("double"),
+        utc_month(F.col("launched_at")),
+        whole_days(F.col("deadline"), F.col("launched_at")),
+        whole_days(F.col("deadline"), F.col("created_at")),
+        F.coalesce(word_count(F.col("name")), F.lit(0)),
+        F.coalesce(word_count(F.col("blurb")), F.lit(0)),
+    )
+    return dict(zip(NUMERIC_FEATURES, values))
+
+
+def campaign_recipe() -> Recipe:
+    """The feature matrix of finished campaigns: what is known at launch, and whether they succeeded."""
+    picked = lambda value: F.when(F.col("staff_pick") == F.lit(value), F.lit(1.0)).otherwise(F.lit(0.0))
+    return Recipe(
+        identity=IDENTITY[:2],
+        outcome="state",
+        labels=OUTCOME_LABELS,
+        numbers=numeric_features(),
+        categories={CATEGORY: category_root(F.col("category"))},
+        flags={"staff_pick_0": picked(False), "staff_pick_1": picked(True)},
+        required=REQUIRED_FOR_FEATURES,
+        copies=True,
+    )
 
 
 def raw_features(rows: DataFrame) -> DataFrame:
-    """Add the numeric features, ``root`` and ``staff_pick_flag`` to campaign rows."""
-    return rows.select(
-        "*",
-        F.col("goal").cast("double").alias("goal_value"),
-        utc_month(F.col("launched_at")).alias("launched_month"),
-        whole_days(F.col("deadline"), F.col("launched_at")).alias("launch_duration"),
-        whole_days(F.col("deadline"), F.col("created_at")).alias("created_duration"),
-        F.coalesce(word_count(F.col("name")), F.lit(0)).alias("name_word_len"),
-        F.coalesce(word_count(F.col("blurb")), F.lit(0)).alias("blurb_word_len"),
-        category_root(F.col("category")).alias("root"),
-        F.col("staff_pick").cast("int").alias("staff_pick_flag"),
-    ).drop("goal").withColumnRenamed("goal_value", "goal")
+    """Add the numeric features and ``root`` to campaign rows."""
+    return rows.withColumns({**numeric_features(), "root": category_root(F.col("category"))})

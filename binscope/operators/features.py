@@ -1,10 +1,9 @@
-"""The standardized feature matrix every model reads.
+"""Standardized feature matrices, made from a table by a recipe.
 
-Features, in matrix order: the six numeric features of
-``campaigns.NUMERIC_FEATURES``; ``category_<root>`` for every root level of the
-kept rows but the first in code-point order; ``staff_pick_0`` and
-``staff_pick_1``. Each feature is standardized over the kept rows with the
-population deviation, a constant feature becoming 0.
+A recipe names the columns that identify a row, the label and the features:
+numbers, categories (one 0/1 column for every level but the first in code-point
+order) and flags. Each feature is standardized over the rows used, with the
+population deviation; a constant feature becomes 0.
 
 The matrix is kept wide (one column per feature) because every model reads
 whole rows; ``to_long`` gives the one-row-per-feature form.
@@ -12,79 +11,130 @@ whole rows; ``to_long`` gives the one-row-per-feature form.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from binscope.operators.campaigns import IDENTITY, NUMERIC_FEATURES, kept_rows, raw_features
 from binscope.operators.encoding import dummy_columns, sorted_levels
 from binscope.operators.scaling import Moments, fit_moments
 
-CATEGORY_PREFIX = "category"
-STAFF_PICK_FEATURES = ("staff_pick_0", "staff_pick_1")
 
+@dataclass(frozen=True)
+class Recipe:
+    """What to make a feature matrix of.
 
-def design_columns(raw: DataFrame, levels: list[str]) -> tuple[list[Column], list[str]]:
-    """Unscaled feature columns for rows with raw features, and their names."""
-    cols = [F.col(f).cast("double").alias(f) for f in NUMERIC_FEATURES]
-    cols += dummy_columns(F.col("root"), levels, CATEGORY_PREFIX, drop_first=True)
-    flag = F.col("staff_pick_flag")
-    cols += [
-        F.when(flag == 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("staff_pick_0"),
-        F.when(flag == 1, F.lit(1.0)).otherwise(F.lit(0.0)).alias("staff_pick_1"),
-    ]
-    names = list(NUMERIC_FEATURES) + [f"{CATEGORY_PREFIX}_{lv}" for lv in levels[1:]] + list(STAFF_PICK_FEATURES)
-    return cols, names
-
+    ``identity`` are the columns that name a row; the last is a number that gives
+    the rows their order within the others. With ``copies``, rows may share an
+    identity if they are equal, and are told apart by ``copy`` (1, 2, ...).
+    ``labels`` maps values of the column ``outcome`` to 1 and 0. Rows with other
+    outcomes, or without one of the columns ``required``, are not used.
+    """
 
-@dataclass
+    identity: tuple[str, ...]
+    outcome: str
+    labels: Mapping[str, int]
+    numbers: Mapping[str, Column]
+    categories: Mapping[str, Column] = field(default_factory=dict)
+    flags: Mapping[str, Column] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
+    copies: bool = False
+
+    @property
+    def ids(self) -> tuple[str, ...]:
+        return (*self.identity, "copy") if self.copies else self.identity
+
+    def complete(self) -> Column:
+        """Whether a row has all required columns."""
+        return reduce(and_, [F.col(c).isNotNull() for c in self.required], F.lit(True))
+
+    def label(self) -> Column:
+        """1, 0 or null by the row's outcome (exact match)."""
+        return reduce(lambda rest, v: F.when(F.col(self.outcome) == F.lit(v), F.lit(self.labels[v])).otherwise(rest), self.labels, F.lit(None).cast("int"))
+
+    def values(self, rows: DataFrame, keep: list[str | Column]) -> DataFrame:
+        """``keep`` and the recipe's numbers, category levels and flags."""
+        numbers = {**self.numbers, **self.flags}
+        return rows.select(
+            *keep,
+            *[value.cast("double").alias(name) for name, value in numbers.items()],
+            *[value.alias(name) for name, value in self.categories.items()],
+        )
+
+    def design(self, levels: Mapping[str, list[str]], drop_first: bool = True) -> dict[str, Column]:
+        """Unscaled feature columns over ``values``, by name, in matrix order."""
+        names = [f"{c}_{level}" for c, found in levels.items() for level in found[int(drop_first) :]]
+        dummies = [col for c, found in levels.items() for col in dummy_columns(F.col(c), found, c, drop_first)]
+        return {**{n: F.col(n) for n in self.numbers}, **dict(zip(names, dummies)), **{n: F.col(n) for n in self.flags}}
+
+
+@dataclass(frozen=True)
 class FeatureMatrix:
-    """Wide standardized matrix ``(source_file, row_no, copy, label, <features>)``."""
+    """Wide standardized matrix ``(<ids>, label, <features>)`` and what it was made with."""
 
     df: DataFrame
     features: list[str]
     moments: Moments
-    levels: list[str]
-    unscaled: DataFrame
+    levels: dict[str, list[str]]
+    recipe: Recipe
+
+    def with_columns(self, df: DataFrame) -> FeatureMatrix:
+        return replace(self, df=df)
+
+
+def with_copy_number(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Number identical rows sharing ``keys`` as copy 1, 2, ...
+
+    Copies of one record are identical, so their order inside a key does not
+    matter; each key holds only the few copies of one record.
+    """
+    w = Window.partitionBy(*keys).orderBy(*keys)
+    return rows.withColumn("copy", F.row_number().over(w).cast("int"))
 
-    def with_columns(self, df: DataFrame) -> "FeatureMatrix":
-        return FeatureMatrix(df, self.features, self.moments, self.levels, self.unscaled)
 
+def feature_values(rows: DataFrame, recipe: Recipe, keep: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The rows a matrix is made of as ``(<ids>, label, <keep>, <values>)``, persisted, and their category levels.
 
-def unscaled_matrix(campaign_rows: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Kept rows as ``(identity, label, campaign_id, <unscaled features>)``, persisted."""
-    raw = raw_features(kept_rows(campaign_rows)).select(
-        *IDENTITY, "label", "campaign_id", *NUMERIC_FEATURES, "root", "staff_pick_flag"
-    )
+    Values are computed before copies are numbered, so texts are never shuffled.
+    """
+    used = rows.where(F.col(recipe.outcome).isin(*recipe.labels) & recipe.complete())
+    raw = recipe.values(used, [*recipe.identity, recipe.label().alias("label"), *keep])
+    if recipe.copies:
+        raw = with_copy_number(raw, recipe.identity)
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    levels = sorted_levels(raw, "root")
-    cols, names = design_columns(raw, levels)
-    design = raw.select(*IDENTITY, "label", "campaign_id", *cols)
-    return design, names, levels
+    return raw, {c: sorted_levels(raw, c) for c in recipe.categories}
+
+
+def unscaled_matrix(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, list[str], dict[str, list[str]]]:
+    """``(<ids>, label, <unscaled features>)``, the features' names and the category levels."""
+    raw, levels = feature_values(rows, recipe)
+    columns = recipe.design(levels)
+    return raw.select(*recipe.ids, "label", *[c.alias(n) for n, c in columns.items()]), list(columns), levels
 
 
-def build_feature_matrix(campaign_rows: DataFrame) -> FeatureMatrix:
-    """Kept rows of ``campaign_rows`` as a standardized wide matrix."""
-    design, names, levels = unscaled_matrix(campaign_rows)
+def build_feature_matrix(rows: DataFrame, recipe: Recipe) -> FeatureMatrix:
+    """The rows of a table that ``recipe`` uses, as a standardized wide matrix."""
+    design, names, levels = unscaled_matrix(rows, recipe)
     moments = fit_moments(design, names)
-    scaled = design.select(*IDENTITY, "label", *[moments.scaled(f).alias(f) for f in names])
-    return FeatureMatrix(scaled, names, moments, levels, design)
+    scaled = design.select(*recipe.ids, "label", *[moments.scaled(f).alias(f) for f in names])
+    return FeatureMatrix(scaled, names, moments, levels, recipe)
 
 
-def to_long(matrix_df: DataFrame, features: list[str], ids: list[str] | None = None) -> DataFrame:
-    """One row per matrix row and feature: ``(<ids>, feature, value)``."""
-    ids = ids or [*IDENTITY, "label"]
-    return matrix_df.unpivot(ids, features, "feature", "value")
+def to_long(matrix: FeatureMatrix) -> DataFrame:
+    """One row per matrix row and feature: ``(<ids>, label, feature, value)``."""
+    return matrix.df.unpivot([*matrix.recipe.ids, "label"], matrix.features, "feature", "value")
 
 
-def score_rows(raw: DataFrame, levels: list[str], moments: Moments, keep: list[str]) -> tuple[DataFrame, list[str]]:
-    """Standardize rows with raw features using levels and moments fitted elsewhere.
+def score_rows(rows: DataFrame, matrix: FeatureMatrix, keep: list[str]) -> DataFrame:
+    """Other rows of the same kind, standardized as the matrix's rows were.
 
-    A root not among the fitted levels gives 0 in every category column
-    before scaling, as a null root does.
+    A category level not among the fitted ones gives 0 in every column of its
+    category before scaling, as a null does.
     """
-    cols, names = design_columns(raw, levels)
-    design = raw.select(*keep, *cols)
-    return design.select(*keep, *[moments.scaled(f).alias(f) for f in names]), names
+    values = matrix.recipe.values(rows, keep)
+    design = values.select(*keep, *[c.alias(n) for n, c in matrix.recipe.design(matrix.levels).items()])
+    return design.select(*keep, *[matrix.moments.scaled(f).alias(f) for f in matrix.features])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Clip used by the hard-label log loss: probabilities are kept in [e, 1 - e].
@@ -206,3 +206,23 @@ def custom_metrics(
         builtin = {"accuracy": accuracy(), **screen_metric_columns()}
         out = out.select("*", *[c.alias(m) for m, c in builtin.items()])
     return out
+
+
+def auc(scored: DataFrame, by: list[str], margin: str = "margin", label: str = "label", ranges: int = 1 << 12) -> DataFrame:
+    """``by`` columns and ``auc``: how often a row with label 1 has the greater margin than one with label 0.
+
+    Equal margins count half; null if a group has only one label. Rows are
+    counted per margin, then added up by ranges of the margin's probability, so
+    that no task holds a whole group.
+    """
+    m = F.col(margin)
+    counted = scored.groupBy(*by, m.alias("m")).agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros"))
+    counted = counted.withColumn("part", F.floor(F.lit(float(ranges)) / (1 + F.exp(-F.col("m")))))
+    running = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    below = lambda keys, order: F.coalesce(F.sum("zeros").over(running(keys, order)), F.lit(0))
+    parts = counted.groupBy(*by, "part").agg(F.sum("zeros").alias("zeros")).select(*by, "part", below(by, "part").alias("before"))
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in [*by, "part"]]
+    inside = counted.withColumn("inside", below([*by, "part"], "m")).alias("c").join(parts.alias("p"), same)
+    won = F.col("ones") * (F.col("before") + F.col("inside") + F.col("zeros") / 2)
+    pairs = F.sum("ones").cast("double") * F.sum("zeros")
+    return inside.groupBy(*[F.col(f"c.{k}").alias(k) for k in by]).agg(F.try_divide(F.sum(won), pairs).alias("auc"))

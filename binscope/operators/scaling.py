@@ -26,11 +26,15 @@ class Moments:
 
 
 def fit_moments(df: DataFrame, features: list[str]) -> Moments:
-    """Mean and population standard deviation of every feature, in one pass."""
+    """Mean and population standard deviation of every feature, in one pass.
+
+    A constant feature has deviation 0 exactly, however its sums are rounded.
+    """
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, f in enumerate(features):
         aggs.append(F.avg(F.col(f).cast("double")).alias(f"m{i}"))
-        aggs.append(F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}"))
+        spread = F.when(F.min(f) == F.max(f), F.lit(0.0)).otherwise(F.stddev_pop(F.col(f).cast("double")))
+        aggs.append(spread.alias(f"s{i}"))
     row = df.agg(*aggs).collect()[0]
     n = int(row["__n"])
     mean = {f: float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i, f in enumerate(features)}

@@ -51,14 +51,14 @@ def stratified_folds(
     df: DataFrame,
     k: int = 15,
     label: str = "label",
-    group_col: str = "source_file",
+    groups: tuple[str, ...] = ("source_file",),
     position_col: str = "row_no",
-    tie_col: str = "copy",
+    ties: tuple[str, ...] = ("copy",),
     block_rows: int = 4096,
 ) -> DataFrame:
     """Add ``fold`` (0 to k-1): stratified folds, contiguous within each label.
 
-    Rows of each label are ordered by (group_col, position_col, tie_col); the
+    Rows of each label are ordered by (groups, position_col, ties); the
     first rows fill fold 0, the next fold 1, and so on, with the fold sizes of
     ``_fold_boundaries``. Labels are 0 and 1.
 
@@ -68,15 +68,15 @@ def stratified_folds(
     row is ranked only inside its block.
     """
     blocked = df.withColumn("__block", F.floor(F.col(position_col) / block_rows))
-    keys = [label, group_col, "__block"]
+    keys = [label, *groups, "__block"]
     counts = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    w_offset = Window.partitionBy(label).orderBy(group_col, "__block").rowsBetween(Window.unboundedPreceding, -1)
+    w_offset = Window.partitionBy(label).orderBy(*groups, "__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__rows").over(w_offset), F.lit(0)))
     per_label = {int(r[0]): int(r[1]) for r in counts.groupBy(label).agg(F.sum("__rows")).collect()}
     n0, n1 = per_label.get(0, 0), per_label.get(1, 0)
     bounds = {0: _fold_boundaries(0, n0, k), 1: _fold_boundaries(n0, n1, k)}
 
-    w_rank = Window.partitionBy(*keys).orderBy(position_col, tie_col)
+    w_rank = Window.partitionBy(*keys).orderBy(position_col, *ties)
     ranked = blocked.join(offsets.select(*keys, "__offset"), keys, "inner").withColumn(
         "__rank", F.col("__offset") + F.row_number().over(w_rank) - 1
     )

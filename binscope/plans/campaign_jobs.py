@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from binscope.functions import char_count, rounded_ratio, utc_month, whole_days, word_count
 from binscope.operators import splits
 from binscope.operators.campaigns import (
+    CATEGORY,
     IDENTITY,
+    campaign_recipe,
     category_root,
     category_slug,
     finished_rows,
@@ -16,7 +18,7 @@ from binscope.operators.campaigns import (
     raw_features,
 )
 from binscope.operators.encoding import sorted_levels
-from binscope.operators.features import CATEGORY_PREFIX, FeatureMatrix, build_feature_matrix, to_long, unscaled_matrix
+from binscope.operators.features import FeatureMatrix, build_feature_matrix, to_long, unscaled_matrix
 from binscope.operators.scaling import fit_moments
 from binscope.session import new_run_folder, read_table, write_table
 
@@ -27,7 +29,7 @@ def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     """The standardized matrix of the kept rows of ``campaign_rows``."""
-    return build_feature_matrix(campaign_rows(spark, data_dir))
+    return build_feature_matrix(campaign_rows(spark, data_dir), campaign_recipe())
 
 
 def stored_feature_matrix(spark: SparkSession, data_dir: str, folder: str) -> FeatureMatrix:
@@ -45,7 +47,7 @@ def prepare_campaign_features(spark: SparkSession, data_dir: str) -> DataFrame:
     standardization on all kept rows and writes the feature table.
     """
     matrix = stored_feature_matrix(spark, data_dir, new_run_folder(spark, "prepare_campaign_features"))
-    return to_long(matrix.df, matrix.features)
+    return to_long(matrix)
 
 
 def campaign_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +105,8 @@ def category_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled one-hot category columns of kept rows, one row per row and level."""
-    design, names, _ = unscaled_matrix(campaign_rows(spark, data_dir))
-    dummies = [n for n in names if n.startswith(f"{CATEGORY_PREFIX}_")]
+    design, names, _ = unscaled_matrix(campaign_rows(spark, data_dir), campaign_recipe())
+    dummies = [n for n in names if n.startswith(f"{CATEGORY}_")]
     if not dummies:
         return design.select(*IDENTITY, F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value")).limit(0)
     return design.select(*IDENTITY, *dummies).unpivot(list(IDENTITY), dummies, "feature", "value")
@@ -112,7 +114,7 @@ def category_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of every unscaled feature over kept rows."""
-    design, names, _ = unscaled_matrix(campaign_rows(spark, data_dir))
+    design, names, _ = unscaled_matrix(campaign_rows(spark, data_dir), campaign_recipe())
     moments = fit_moments(design, names)
     rows = [(f, moments.n, moments.mean[f], moments.std[f], moments.std[f] == 0.0) for f in names]
     return spark.createDataFrame(rows, "feature string, n bigint, mean double, std double, constant boolean")
@@ -166,7 +168,7 @@ def category_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("kept_rows"), F.lit(0)).cast("bigint").alias("kept_rows"),
         F.col("level"),
         (F.coalesce(F.col("level"), F.lit(0)) == 1).alias("dropped"),
-        F.when(F.col("level") > 1, F.concat(F.lit(f"{CATEGORY_PREFIX}_"), F.col("root"))).alias("dummy"),
+        F.when(F.col("level") > 1, F.concat(F.lit(f"{CATEGORY}_"), F.col("root"))).alias("dummy"),
     )
 
 

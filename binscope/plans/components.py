@@ -8,16 +8,18 @@ and a whole-matrix logistic model that scores live campaigns.
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
+import math
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binscope.operators import splits
-from binscope.operators.campaigns import IDENTITY, REQUIRED_FOR_FEATURES, raw_features
+from binscope.operators.campaigns import IDENTITY
 from binscope.operators.features import FeatureMatrix, score_rows
-from binscope.operators.logreg import LogisticModel, accuracy_of, fit_mllib, fit_newton
+from binscope.operators.joint_fits import Design, fit_together, judge
+from binscope.operators.logreg import LogisticModel, accuracy_of, fit_newton
 from binscope.operators.metrics import classification_report, confusion_counts
 from binscope.operators.pca import (
     PcaModel,
@@ -105,19 +107,11 @@ def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(m.df, [*IDENTITY, "label"])
 
 
-def live_rows(rows: DataFrame) -> DataFrame:
-    cond = F.col("state") == F.lit("live")
-    for c in REQUIRED_FOR_FEATURES:
-        cond = cond & F.col(c).isNotNull()
-    return rows.where(cond)
-
-
 def live_scores(matrix: FeatureMatrix, model: LogisticModel, rows: DataFrame) -> DataFrame:
     """Probability and prediction of live rows, standardized like the kept rows."""
-    raw = raw_features(live_rows(rows))
     keep = ["source_file", "row_no", "campaign_id"]
-    scaled, _ = score_rows(raw, matrix.levels, matrix.moments, keep)
-    return model.predict(scaled, keep).drop("margin")
+    live = rows.where((F.col("state") == F.lit("live")) & matrix.recipe.complete())
+    return model.predict(score_rows(live, matrix, keep), keep).drop("margin")
 
 
 def score_live_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,56 +196,82 @@ def component_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_candidates() -> list[dict]:
-    return [
-        {"C": c, "fit_intercept": i, "penalty": p}
-        for c, i, p in itertools.product(GRID["C"], GRID["fit_intercept"], GRID["penalty"])
-    ]
+    """The settings to try, as arguments of ``Design``."""
+    return [dict(zip(GRID, values)) for values in itertools.product(*GRID.values())]
 
 
-def grid_search(spark: SparkSession, matrix: FeatureMatrix, folds: int = GRID_FOLDS) -> DataFrame:
-    """5-fold cross-validated accuracy of every candidate on the fit rows.
+def grid_search(matrix: FeatureMatrix, folds: int = GRID_FOLDS) -> list[list[float]]:
+    """Held-out accuracies of every candidate over stratified folds of the fit rows.
 
-    Folds are stratified and contiguous in file order. Each fold fits its own
-    PCA on its training rows; the candidates of a fold are fitted
-    concurrently as separate Spark jobs.
+    Each fold has its own components, from its training rows. All candidates of
+    all folds are fitted together.
     """
     fit_rows, _ = _sides(matrix)
     folded = splits.stratified_folds(fit_rows, k=folds).persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = grid_candidates()
-    results = []
-    for f in range(folds):
-        train = folded.where(F.col("fold") != f)
-        held = folded.where(F.col("fold") == f)
-        pca = fit_pca(train, matrix.features)
-        train_scores, names = component_scores(pca, train, N_COMPONENTS)
-        held_scores, _ = component_scores(pca, held, N_COMPONENTS)
-        n_train = train_scores.count()
-
-        def run(ci: int):
-            c = candidates[ci]
-            model = fit_mllib(train_scores, names, C=c["C"], penalty=c["penalty"], fit_intercept=c["fit_intercept"], n_rows=n_train)
-            return ci, accuracy_of(model, held_scores)[1]
-
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            for ci, acc in pool.map(run, range(len(candidates))):
-                results.append((ci, f, acc))
-        train_scores.unpersist()
-        held_scores.unpersist()
-    rows = [(ci, candidates[ci]["penalty"], candidates[ci]["fit_intercept"], float(candidates[ci]["C"]), f, acc) for ci, f, acc in results]
-    scores = spark.createDataFrame(rows, "candidate int, penalty string, fit_intercept boolean, C double, fold int, accuracy double")
-    table = scores.groupBy("candidate", "penalty", "fit_intercept", "C").agg(
+    designs, held_out = [], []
+    for fold in range(folds):
+        others = frozenset(range(folds)) - {fold}
+        scores = fit_pca(folded.where(F.col("fold") != fold), matrix.features).score_weights(N_COMPONENTS)
+        designs += [Design(scores, others, **candidate) for candidate in grid_candidates()]
+        held_out += [frozenset({fold})] * len(grid_candidates())
+    models = fit_together(folded, matrix.features, designs, "fold")
+    accuracy = [a for _, a, _ in judge(folded, models, held_out, "fold")]
+    folded.unpersist()
+    return [accuracy[c :: len(grid_candidates())] for c in range(len(grid_candidates()))]
+
+
+def grid_table(spark: SparkSession, accuracies: list[list[float]]) -> DataFrame:
+    """One row per candidate: mean and deviation of its accuracy over folds, rank and the best flag."""
+    rows = [(i, c["penalty"], c["fit_intercept"], float(c["C"]), a) for i, (c, a) in enumerate(zip(grid_candidates(), accuracies))]
+    table = spark.createDataFrame(rows, "candidate int, penalty string, fit_intercept boolean, C double, accuracy array<double>")
+    scored = table.withColumn("accuracy", F.explode("accuracy")).groupBy("candidate", "penalty", "fit_intercept", "C").agg(
         F.avg("accuracy").alias("mean_test_accuracy"), F.stddev_pop("accuracy").alias("std_test_accuracy")
     )
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("mean_test_accuracy").desc(), "candidate")
-    ranked = table.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.withColumn("best", F.col("rank") == 1).orderBy("candidate")
+    order = Window.orderBy(F.col("mean_test_accuracy").desc(), "candidate")
+    return scored.withColumn("rank", F.row_number().over(order).cast("int")).withColumn("best", F.col("rank") == 1)
 
 
 def grid_search_pca_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty, intercept and C of the 20-component classifier by 5-fold accuracy."""
-    return grid_search(spark, _matrix(spark, data_dir))
+    return grid_table(spark, grid_search(_matrix(spark, data_dir)))
+
+
+def refit_best(matrix: FeatureMatrix, accuracies: list[list[float]]) -> DataFrame:
+    """The best candidate refitted on all fit rows, one row per term over the standardized features."""
+    means = [math.fsum(a) / len(a) for a in accuracies]
+    best = max(range(len(means)), key=means.__getitem__)
+    chosen = grid_candidates()[best]
+    sided = splits.holdout_split(matrix.df).withColumn("side", F.col("in_30").cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    scores = fit_pca(sided.where("side = 0"), matrix.features).score_weights(N_COMPONENTS)
+    models = fit_together(sided, matrix.features, [Design(scores, frozenset({0}), **chosen)], "side")
+    [(_, test_accuracy, _)] = judge(sided, models, [frozenset({1})], "side")
+    sided.unpersist()
+    return models[0].terms(matrix.df.sparkSession).select(
+        "*",
+        F.lit(chosen["penalty"]).alias("penalty"),
+        F.lit(chosen["fit_intercept"]).alias("fit_intercept"),
+        F.lit(float(chosen["C"])).alias("c"),
+        F.lit(means[best]).alias("cv_accuracy"),
+        F.lit(test_accuracy).alias("test_accuracy"),
+    )
+
+
+def tune_refit_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The tuned 20-component classifier as terms over the features, with its scores.
+
+    The model is written to ``path`` (a folder of its own if none is given), from
+    where ``read_model`` gets it for scoring.
+    """
+    matrix = _matrix(spark, data_dir)
+    path = path or f"{new_run_folder(spark, 'tune_refit_classifier')}/model"
+    return write_table(refit_best(matrix, grid_search(matrix)), path)
+
+
+def read_model(terms: DataFrame) -> LogisticModel:
+    """The model in a table of terms, as ``tune_refit_classifier`` and ``logreg_fit`` return it."""
+    found = {r["term"]: r["coefficient"] for r in terms.select("term", "coefficient").collect()}
+    intercept = found.pop("intercept")
+    return LogisticModel(list(found), np.array(list(found.values())), intercept)
 
 
 # ---------------------------------------------------------------- study
@@ -271,7 +291,9 @@ def pca_study(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(labelled_scores(matrix, pca), f"{folder}/labelled_scores")
     write_table(top_loadings(spark, pca), f"{folder}/top_loadings")
     write_table(sweep(spark, matrix), f"{folder}/component_sweep")
-    write_table(grid_search(spark, matrix), f"{folder}/grid_search")
+    accuracies = grid_search(matrix)
+    write_table(grid_table(spark, accuracies), f"{folder}/grid_search")
+    write_table(refit_best(matrix, accuracies), f"{folder}/tuned_model")
     model, fit_scores, test_scores, _ = holdout_classifier(matrix)
     write_table(holdout_accuracy(spark, model, fit_scores, test_scores), f"{folder}/holdout_accuracy")
     write_table(holdout_report(model, test_scores), f"{folder}/classification_report")
