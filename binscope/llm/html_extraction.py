@@ -27,9 +27,16 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head script style template noscript svg math iframe object canvas select option textarea button title".split())
+#: Hidden elements whose content is plain text up to their own end tag.
+_PLAIN = frozenset("iframe noscript textarea title".split())
+#: Hidden elements in which the end tags of elements around them have no effect.
+_SEALED = _PLAIN | {"object", "template"}
+#: Elements that can stand in a head; any other one ends it.
+_IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 #: Elements that end an open paragraph.
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 _ENDS_SAME = frozenset("li dt dd tr td th".split())
+_UNSEEN = -1
 _NAMES = re.compile(r"[a-z]+")
 LABEL = "data-main"
 
@@ -50,62 +57,75 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("page", -1)]
-        self.open = [0]
-        self.hidden: list[str] = []
+        #: Tags of all open elements, with the node that text in them belongs to; ``_UNSEEN`` in hidden ones.
+        self.open = [("page", 0)]
         self.links = 0
         self.leaf: Node | None = None
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden:
-            if tag == "body" and self.hidden[0] == "head":  # a head may lack its end tag
-                self.hidden.clear()
-            else:
-                if tag in HIDDEN:
-                    self.hidden.append(tag)
-                return
-        if tag in HIDDEN:
-            self.hidden.append(tag)
+        if self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self.open.pop()
+        elif tag == "body" and ("head", _UNSEEN) in self.open:
+            del self.open[self.open.index(("head", _UNSEEN)) :]
+        around, inside = self.open[-1]
+        if inside == _UNSEEN or tag in HIDDEN:
+            if tag in ("button", "select") and (tag, _UNSEEN) in self.open or tag == around == "option":  # these never nest
+                self._end(tag)
+            if tag not in VOID and around not in _PLAIN:
+                self.open.append((tag, _UNSEEN))
             return
         if tag in INLINE:
             if tag in ("br", "img") and self.leaf:
                 self.leaf.text.append(" ")
             self.links += tag == "a"
+            if tag not in VOID:
+                self.open.append((tag, inside))
             return
         self.leaf, self.links = None, 0
-        if tag in _ENDS_PARAGRAPH and self.nodes[self.open[-1]].tag == "p" or tag in _ENDS_SAME and self.nodes[self.open[-1]].tag == tag:
-            self.open.pop()
+        block = self.nodes[inside].tag
+        if tag in _ENDS_PARAGRAPH and block == "p" or tag in _ENDS_SAME and block == tag:
+            self._end(block)
         if tag in VOID:
             return
+        parent = self.open[-1][1]
         given = dict(attrs)
         names = _NAMES.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
-        label = {"1": True, "0": False}.get(given.get(LABEL) or "", self.nodes[self.open[-1]].label)
-        self.nodes.append(Node(tag, self.open[-1], tuple(dict.fromkeys(names)), label=label))
-        self.open.append(len(self.nodes) - 1)
+        label = {"1": True, "0": False}.get(given.get(LABEL) or "", self.nodes[parent].label)
+        self.nodes.append(Node(tag, parent, tuple(dict.fromkeys(names)), label=label))
+        self.open.append((tag, len(self.nodes) - 1))
+
+    def _end(self, tag: str) -> bool:
+        """Close the innermost open ``tag`` with all in it; whether that ends or touches text that is shown."""
+        shown = self.open[-1][1] != _UNSEEN
+        for depth in range(len(self.open) - 1, 0, -1):
+            name, inside = self.open[depth]
+            if name == tag:
+                del self.open[depth:]
+                return inside != _UNSEEN
+            if name in _SEALED or tag in INLINE and inside != _UNSEEN and name not in INLINE:
+                break
+        return shown
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
+        if not self._end(tag):
             return
         if tag == "a":
             self.links = max(0, self.links - 1)
-        if tag in INLINE:
-            return
-        self.leaf = None
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.nodes[self.open[depth]].tag == tag:
-                del self.open[depth:]
-                break
+        if tag not in INLINE:
+            self.leaf = None
 
     def handle_data(self, data: str) -> None:
-        if self.hidden:
+        if self.open[-1][0] == "head" and data.strip():  # text ends a head, too
+            self.open.pop()
+        inside = self.open[-1][1]
+        if inside == _UNSEEN:
             return
         if self.leaf is None:
             if not data.strip():
                 return
-            self.leaf = Node("text", self.open[-1], label=self.nodes[self.open[-1]].label)
+            self.leaf = Node("text", inside, label=self.nodes[inside].label)
             self.nodes.append(self.leaf)
         self.leaf.text.append(data)
         self.leaf.linked += len(data) if self.links else 0

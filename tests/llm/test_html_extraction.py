@@ -24,6 +24,26 @@ def test_page_of_another_design():
     ]
 
 
+ARTICLE = "<article><h1>A title</h1><p>" + "words of the text " * 9 + "</p></article>"
+
+
+@pytest.mark.parametrize("before", [
+    "<datalist><option value=A><option value=B></datalist>",
+    "<head><title>No</title><meta name=x>",
+    "<form><button>Go</form>",
+    "<div><select><option>No<option>No</div>",
+    "<a href=x><svg><path></a>",
+    "<button>No<button>No</button>",
+    "<head><noscript><img src=x><div>No</div></noscript></head>",
+    "<div><title>No </div> no</title></div>",
+    "<div><noscript></div> no</noscript></div>",
+    "<div><template><p></div> no</template></div>",
+])
+def test_hidden_elements_end_with_those_around_them(before):
+    whole = main_text(ARTICLE, learn_potentials())
+    assert whole.startswith("A title\nwords") and main_text(before + ARTICLE, learn_potentials()) == whole
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     nodes = [Node("page", -1), Node("div", 0), Node("p", 1), Node("nav", 0), Node("div", 1)]
     model = Potentials([[-0.2, -1.7], [-1.1, -0.4]], {"tag div": 0.3, "tag p": 1.2, "tag nav": -2.0})
