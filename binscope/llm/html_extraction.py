@@ -177,18 +177,23 @@ _MAIN_TEXT = (
     "<h1>{9}</h1><p>{30}</p><h2>{3}</h2><ul><li>{6}</li><li>{12}</li><li>{2}</li></ul><ol><li>{9}</li></ol><blockquote>{20}</blockquote><p>{1}</p>",
     "<header><h1>{7}</h1></header><div>{60}</div><div>{8}</div><table><tr><td>{2}</td><td>{3}</td></tr></table><pre>{15}</pre>",
     "<h1>{6}</h1>" + "<p>{2}</p><p>{3}</p><p>{6}</p><p>{12}</p><p>{25}</p><p>{50}</p><p>{100}</p>" * 3,
+    # Titles, headings with anchors, sources and references are often links as a whole.
+    "<h1>{a7}</h1><p>{40}</p>"
+    + "<h2>{a3}</h2><p>{a5}</p><p>{a14}</p><h3>{a2}</h3><p>{a30}</p><h3>{a1}</h3><p>{a1}</p><h3>{4}</h3><blockquote>{a12}</blockquote>" * 2
+    + "<ul><li>{a1}</li><li>{a2}</li><li>{a3}</li><li>{a6}</li><li>{a12}</li><li>{a25}</li></ul>" * 4
+    + "<ol><li>{a6}</li><li>{a18}</li></ol><table><tr><td>{a2}</td><td>{a3}</td></tr></table><dl><dt>{a2}</dt><dd>{a8}</dd></dl>",
 )
 _ASIDE = (
-    "<nav><ul><li>{link}</li><li>{link}</li></ul></nav>",
-    '<div class="menu nav navbar navigation">{link}{link}</div>',
+    "<nav><ul><li>{link}</li><li>{link}</li><li>{a1}</li><li>{a1}</li></ul></nav>",
+    '<div class="menu nav navbar navigation">{link}{link}<ul><li>{a1}</li><li>{link}</li><li>{a3}</li></ul></div>',
     '<header class="header top masthead"><div class="logo">{2}</div>{link}</header>',
     '<div class="ad ads advert advertisement sponsored promo banner">{9}</div>',
-    '<aside class="sidebar side widget related"><h3>{2}</h3><p>{12}</p>{link}</aside>',
+    '<aside class="sidebar side widget related"><h3>{2}</h3><p>{12}</p>{link}<ul><li>{a9}</li><li>{a6}</li><li>{a1}</li></ul></aside>',
     '<div id="cookie" class="notice consent banner gdpr popup modal"><p>{20}</p></div>',
     '<form class="search login signup subscribe newsletter"><label>{3}</label><p>{8}</p></form>',
     '<section id="comments" class="comments comment discussion replies"><h3>{2}</h3><div class="comment reply"><p>{25}</p></div><p>{6}</p></section>',
     '<div class="breadcrumb breadcrumbs share social tags meta pagination">{link}{link}</div>',
-    '<footer class="footer copyright legal"><p>{10}</p>{link}</footer>',
+    '<footer class="footer copyright legal"><p>{10}</p>{link}<ul><li>{a1}</li><li>{a2}</li></ul></footer>',
 )
 
 
@@ -196,7 +201,7 @@ def labelled_pages() -> Iterable[str]:
     """Made-up pages whose blocks say in an attribute whether they are main content."""
 
     def fill(markup: str) -> str:
-        markup = markup.replace("{link}", '<a href="#">word word</a> ')
+        markup = re.sub(r"\{a(\d+)\}", r'<a href="#">{\1}</a>', markup.replace("{link}", "{a2} "))
         return re.sub(r"\{(\d+)\}", lambda m: " ".join(["word"] * int(m[1])), markup)
 
     def marked(markup: str, label: int) -> str:

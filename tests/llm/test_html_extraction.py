@@ -44,6 +44,16 @@ def test_hidden_elements_end_with_those_around_them(before):
     assert whole.startswith("A title\nwords") and main_text(before + ARTICLE, learn_potentials()) == whole
 
 
+@pytest.mark.parametrize("block", ["<h1>{}</h1>", "<h3>{}</h3>", "<p>{}</p>", "<ul><li>{}</li><li>{}</li></ul>", "<ol><li>{}</li></ol>"])
+@pytest.mark.parametrize("words", [1, 2, 5, 12, 30])
+def test_linked_blocks_of_an_article_are_kept(block, words):
+    linked = " ".join(["linked"] * words)
+    around = '<nav><ul><li><a href="/">Home</a></li></ul></nav>{}<footer><ul><li><a href="/us">About us</a></li></ul></footer>'
+    article = ARTICLE.replace("</article>", block.replace("{}", f'<a href="/x">{linked}</a>') + "<p>The end of it.</p></article>")
+    found = main_text(around.replace("{}", article), learn_potentials()).split("\n")
+    assert found[0] == "A title" and found[2:] == [linked] * block.count("{}") + ["The end of it."]
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     nodes = [Node("page", -1), Node("div", 0), Node("p", 1), Node("nav", 0), Node("div", 1)]
     model = Potentials([[-0.2, -1.7], [-1.1, -0.4]], {"tag div": 0.3, "tag p": 1.2, "tag nav": -2.0})
