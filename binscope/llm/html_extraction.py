@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+#: Elements of formulas.
+_MATH = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Elements that flow inside a line of text; all others begin a block of their own.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = _MATH | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("head script style template noscript svg math iframe object canvas select option textarea button title".split())
+HIDDEN = frozenset("head script style template noscript svg iframe object canvas select option textarea button title annotation annotation-xml mphantom".split())
 #: Hidden elements whose content is plain text up to their own end tag.
 _PLAIN = frozenset("iframe noscript textarea title".split())
 #: Hidden elements in which the end tags of elements around them have no effect.
@@ -77,7 +79,7 @@ class PageTree(HTMLParser):
                 self.open.append((tag, _UNSEEN))
             return
         if tag in INLINE:
-            if tag in ("br", "img") and self.leaf:
+            if tag in ("br", "img", "mtd") and self.leaf:
                 self.leaf.text.append(" ")
             self.links += tag == "a"
             if tag not in VOID:

@@ -54,6 +54,12 @@ def test_linked_blocks_of_an_article_are_kept(block, words):
     assert found[0] == "A title" and found[2:] == [linked] * block.count("{}") + ["The end of it."]
 
 
+def test_formulas_are_part_of_their_sentence():
+    formula = "<math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow><annotation>x^2=4</annotation></semantics></math>"
+    found = main_text(ARTICLE.replace("</p>", f"if {formula} holds</p>"), learn_potentials())
+    assert found.endswith("text if x2=4 holds")
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     nodes = [Node("page", -1), Node("div", 0), Node("p", 1), Node("nav", 0), Node("div", 1)]
     model = Potentials([[-0.2, -1.7], [-1.1, -0.4]], {"tag div": 0.3, "tag p": 1.2, "tag nav": -2.0})
