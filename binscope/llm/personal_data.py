@@ -28,7 +28,18 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/:@]+:[^\s/@]+@[^\s/:@]+")
 _SECRET = re.compile(r"""[\w-]*["']?[ \t]*[:=][ \t]*["']?([^\s"']{8,})""")
-_ACCOUNT = re.compile(r"[ \t:]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[ \t:]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+#: Characters of an IBAN by country.
+_ACCOUNT_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SECRET_WORDS = ("token", "secret", "password", "passwd", "api_key", "api-key", "apikey", "access_key", "private_key")
 
 
@@ -60,6 +71,23 @@ def passes_luhn(digits: list[int]) -> bool:
     return (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
+def _account(text: str, at: int) -> tuple[int, int, bool] | None:
+    """The IBAN at this place. Words in capitals may follow it, so every end of a word is tried, the last one first."""
+    m = _ACCOUNT.match(text, at)
+    if not m:
+        return None
+    start, last = m.span(1)
+    size = _ACCOUNT_SIZES.get(text[start : start + 2])
+    for end in range(last, start + 14, -1):
+        after = text[end : end + 1]
+        if text[end - 1] == " " or after.isascii() and after.isalnum():
+            continue
+        plain = text[start:end].replace(" ", "")
+        if len(plain) >= 15 and size in (None, len(plain)) and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return start, end, True
+    return None
+
+
 def _expand(kind: str, text: str, at: int, end: int, free: int) -> tuple[int, int, bool] | None:
     """(start, end, valid) of the match around the anchor text[at:end]; nothing before ``free`` belongs to it."""
     if kind == "email":
@@ -88,11 +116,7 @@ def _expand(kind: str, text: str, at: int, end: int, free: int) -> tuple[int, in
     if kind == "secret":
         m = _SECRET.match(text, end)
         return m and (*m.span(1), any(c in _DIGITS for c in m[1]))
-    m = _ACCOUNT.match(text, end)
-    if not m:
-        return None
-    plain = m[1].replace(" ", "")
-    return *m.span(1), int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    return _account(text, end)
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:

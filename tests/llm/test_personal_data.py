@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from binscope.llm.personal_data import find_spans, passes_luhn, personal_data, redacted
+from binscope.llm.personal_data import find_spans, passes_luhn, personal_data, redact, redacted
 
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -48,6 +48,17 @@ def test_added_kinds():
     assert found == {"secret": "04dbebab91ab8568", "login": "ftp://me:pw1@host.org", "account": "DE89 3704 0044 0532 0130 00"}
 
 
+def test_accounts_before_words_in_capitals():
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO9386011117947"]
+    for account in accounts:
+        for after in ("", " BIC COBADEFFXXX", " EUR 500", " A", " IBAN", ", BIC", "\nBIC", " 12 34 56"):
+            assert [text[a:b] for text in [f"IBAN {account}{after}"] for k, a, b in find_spans(text) if k == "account"] == [account], after
+    both = " ".join(f"IBAN {a}" for a in accounts)
+    assert [both[a:b] for k, a, b in find_spans(both) if k == "account"] == accounts
+    assert not [s for s in find_spans("IBAN DE88370400440532013000 BIC COBADEFFXXX") if s[0] == "account"]
+    assert redact(both, find_spans(both)) == " ".join(["IBAN <account>"] * 4)
+
+
 def test_columns_with_odd_rows(spark):
     rows = [("mail me@x.org or 10.0.0.1",), (None,), ("",), ("clean text",), ("a" * 200_000 + " me@x.org",)]
     df = spark.createDataFrame(rows, "text string")
