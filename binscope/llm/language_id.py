@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from binscope.llm.hash_table import HashTable
 
@@ -97,6 +98,12 @@ class ContextTrees:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
+@F.arrow_udf(BooleanType())
+def has_letter(texts: pa.Array) -> pa.Array:
+    """Whether a text has a letter of any script; false for null."""
+    return pa.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], pa.bool_())
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         by_language: dict[str, list[np.ndarray]] = {}

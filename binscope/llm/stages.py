@@ -18,14 +18,16 @@ from binscope.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones are written in.
+    """Drop documents in no language: texts that are null or have no letter.
 
-    These are texts that are null or have no letter. The others get the language
-    found in them as ``lang``.
+    The others get the language found in them as ``lang``. If no document is
+    labelled, there is none to find and they keep their ``lang``.
     """
     trees = language_id.learn_languages(docs)
+    if not trees.languages:
+        return docs.where(language_id.has_letter("text"))
     found = docs.withColumn("_l", language_id.language_of(trees, docs)("text"))
-    return found.where(F.col("_l.lang") != language_id.UNKNOWN).withColumn("lang", F.col("_l.lang")).select(*docs.columns)
+    return found.where(F.col("_l.score") > 0).withColumn("lang", F.col("_l.lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,3 +24,11 @@ def test_stages_take_effect(spark):
     assert mixed.columns == clean.columns == docs.columns
     encoded = stages.encode(spark, mixed, "")
     assert encoded.count() == mixed.count() > 0 and encoded.where("n_tokens = 0").count() == 0
+
+
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "the river", None), (2, "Ωμέγα", None), (3, "123 456", None), (4, None, "en"), (5, "", None), (6, "一", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, stages.keep_known_languages(spark, docs, "").collect())) == [rows[0], rows[1], rows[5]]
+    undetermined = docs.fillna("und", ["lang"])
+    assert {r.doc_id for r in stages.keep_known_languages(spark, undetermined, "").collect()} == {1, 2, 6}
