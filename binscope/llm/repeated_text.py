@@ -37,12 +37,12 @@ _PLACE_BITS = 21  # holds a place inside a slice
 _ODD = np.random.default_rng(7).integers(1 << 62, 1 << 63, 8, np.uint64) * 2 + 1
 _BYTES = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64) * 2 + np.arange(256, dtype=np.uint64)
 #: What differs from row to row stands together, so that shuffled rows compress well.
-_ROWS = "block long, key long, start int, size int, sides int, doc_id long"
-_COLUMNS = ["key", "block", "doc_id", "start", "size", "sides"]
+_ROWS = "block long, key long, start int, size int, sides int, doc_id long, version long"
+_COLUMNS = ["key", "block", "doc_id", "version", "start", "size", "sides"]
 _SETTLED = -1
 _NO_ID = -(1 << 63)
 _LEFT = StructType().add("kept", "binary").add("spans", ArrayType(StructType().add("start", "integer").add("end", "integer")))
-_SPANS = "doc_id long, start int, size int, repeated boolean"
+_SPANS = "doc_id long, version long, start int, size int, repeated boolean"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -98,28 +98,29 @@ def _sides(grams: np.ndarray, anchor: np.ndarray, start: np.ndarray) -> np.ndarr
     return out.astype(np.int32)
 
 
-def _settle(key, block, doc, start) -> tuple[np.ndarray, np.ndarray]:
+def _settle(key, block, doc, version, start) -> tuple[np.ndarray, np.ndarray]:
     """(order, later): rows sorted by key, block and place, and which of them repeat an earlier row."""
-    order = np.lexsort((start, doc, block, key))
+    order = np.lexsort((start, version, doc, block, key))
     same = lambda x: x[order][1:] == x[order][:-1]
     equal = np.r_[False, same(key) & same(block)]
     first = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
-    return order, equal & ((doc[order] != doc[order][first]) | (start[order] != start[order][first]))
+    moved = lambda x: x[order] != x[order][first]
+    return order, equal & (moved(doc) | moved(version) | moved(start))
 
 
 def _rows(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Rows to shuffle for the strings found in one batch of documents."""
     if not found:
         return
-    key, block, doc, start, size, sides = (np.concatenate(x) for x in zip(*found))
-    order, later = _settle(key, block, doc, start)
+    key, block, doc, version, start, size, sides = (np.concatenate(x) for x in zip(*found))
+    order, later = _settle(key, block, doc, version, start)
     # Open rows keep the order of the text, in which neighbours are alike and compress well.
     i = np.sort(order[~later])
     # Settled rows only travel along, so they are spread evenly; those that touch are joined.
     a = order[later]
-    a = a[np.lexsort((start[a], doc[a]))]
+    a = a[np.lexsort((start[a], version[a], doc[a]))]
     end = start[a] + size[a]
-    begins = np.r_[True, (doc[a][1:] != doc[a][:-1]) | (start[a][1:] > end[:-1])][: len(a)]
+    begins = np.r_[True, (doc[a][1:] != doc[a][:-1]) | (version[a][1:] != version[a][:-1]) | (start[a][1:] > end[:-1])][: len(a)]
     b = np.flatnonzero(begins)
     reach = np.maximum.reduceat(end, b) if len(b) else end
     a = a[b]
@@ -128,6 +129,7 @@ def _rows(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         np.r_[key[i], spread].view(np.int64),
         np.r_[block[i], np.zeros(len(a), np.uint64)].view(np.int64),
         np.r_[doc[i], doc[a]],
+        np.r_[version[i], version[a]],
         np.r_[start[i], start[a]].astype(np.int32),
         np.r_[size[i], reach - start[a]].astype(np.int32),
         np.r_[sides[i], np.full(len(a), _SETTLED)].astype(np.int32),
@@ -145,10 +147,10 @@ def _slices(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
 def _find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+        for doc, version, text in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2).cast(pa.binary()).to_pylist()):
             for at, raw in _slices(text):
                 key, block, start, size, sides = anchored_blocks(raw)
-                found.append((key, block, np.full(len(key), doc), start + at, size, sides))
+                found.append((key, block, np.full(len(key), doc), np.full(len(key), version), start + at, size, sides))
         yield from _rows(found)
 
 
@@ -156,7 +158,7 @@ def _find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Every window inside the listed blocks of each document."""
     for batch in batches:
         found = []
-        for doc, text, blocks in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2)):
+        for doc, version, text, blocks in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3)):
             begins, sizes = (blocks.values.field(i).to_numpy() for i in (0, 1))
             counts = sizes - WINDOW + 1
             places = np.repeat(begins - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
@@ -166,7 +168,7 @@ def _find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     size = np.full(len(here), WINDOW)
                     key = _hash_of_strings(gram_hashes(raw), here - at, size)
                     same = np.zeros(len(here), np.uint64)
-                    found.append((key, same, np.full(len(here), doc), here, size, same.astype(np.int32)))
+                    found.append((key, same, np.full(len(here), doc), np.full(len(here), version), here, size, same.astype(np.int32)))
         yield from _rows(found)
 
 
@@ -180,9 +182,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_settled = pc.equal(rows.column("sides"), _SETTLED)
         settled = rows.filter(is_settled)
         rows = rows.filter(pc.invert(is_settled))
-        key, block, doc, start, size, sides = (rows.column(c).to_numpy() for c in _COLUMNS)
-        order, later = _settle(key, block, doc, start)
-        key, block, doc, start, size, sides = (x[order] for x in (key, block, doc, start, size, sides))
+        key, block, doc, version, start, size, sides = (rows.column(c).to_numpy() for c in _COLUMNS)
+        order, later = _settle(key, block, doc, version, start)
+        key, block, doc, version, start, size, sides = (x[order] for x in (key, block, doc, version, start, size, sides))
         changed = lambda x: np.r_[True, x[1:] != x[:-1]][: len(x)]
         kind = np.flatnonzero(changed(key) | changed(block))  # the earliest of each content
         run = np.cumsum(changed(key[kind]))
@@ -196,11 +198,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = np.where(agrees[0], start[kind], np.maximum(start[kind], middle))
         last = np.where(agrees[1], last, np.minimum(last, middle))
         rest = np.flatnonzero((agrees[0] | agrees[1]) & (begin <= last))
-        unsure = (doc[kind][rest], begin[rest], (last - begin)[rest] + WINDOW)
-        known = [settled.column(c).to_numpy() for c in ("doc_id", "start", "size")]
-        columns = [np.r_[x[later], y, z] for x, y, z in zip((doc, start, size), known, unsure)]
+        unsure = (doc[kind][rest], version[kind][rest], begin[rest], (last - begin)[rest] + WINDOW)
+        known = [settled.column(c).to_numpy() for c in ("doc_id", "version", "start", "size")]
+        columns = [np.r_[x[later], y, z] for x, y, z in zip((doc, version, start, size), known, unsure)]
         repeated = np.r_[np.ones(later.sum() + len(settled), bool), np.zeros(len(rest), bool)]
-        return pa.record_batch([pa.array(columns[0]), *(pa.array(c.astype(np.int32)) for c in columns[1:]), pa.array(repeated)], names=["doc_id", "start", "size", "repeated"])
+        return pa.record_batch([*map(pa.array, columns[:2]), *(pa.array(c.astype(np.int32)) for c in columns[2:]), pa.array(repeated)], names=["doc_id", "version", "start", "size", "repeated"])
 
     held = None
     for batch in batches:
@@ -244,18 +246,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts as given and never cross documents.
 
     Null texts count as empty; shorter texts than ``WINDOW`` bytes stay whole, as
-    do texts without a doc_id. Rows that share a doc_id count as one document.
-    Strings are compared by 64-bit hashes of their bytes.
+    do texts without a doc_id. Rows that share doc_id and text count as one
+    document; different texts under one doc_id are documents of their own, in the
+    order of a hash (``version``). Strings are compared by 64-bit hashes of their bytes.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     long_texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
     by_block = _compared(long_texts.mapInArrow(_find_blocks, _ROWS))
     # The key is never null, so that both joins below can read the texts from one shuffle.
     key = F.coalesce("doc_id", F.lit(_NO_ID)).alias("_key")
-    listed = lambda spans: spans.groupBy(key).agg(F.collect_list(F.struct("start", "size")).alias("places"))
-    placed = texts.select("doc_id", "text", key).repartition("_key")
-    unsure = placed.join(listed(by_block.where("not repeated")), "_key").select("doc_id", "text", "places")
+    listed = lambda spans: spans.groupBy(key, "version").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    placed = texts.select("doc_id", "version", "text", key).repartition("_key", "version")
+    unsure = placed.join(listed(by_block.where("not repeated")), ["_key", "version"]).select("doc_id", "version", "text", "places")
     by_string = _compared(unsure.mapInArrow(_find_strings, _ROWS))
     repeats = by_block.where("repeated").unionByName(by_string.where("repeated"))
-    found = placed.join(listed(repeats), "_key", "left").withColumn("_r", _without("text", "places"))
+    found = placed.join(listed(repeats), ["_key", "version"], "left").withColumn("_r", _without("text", "places"))
     return found.select("doc_id", "text", "_r.kept", "_r.spans")

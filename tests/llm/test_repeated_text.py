@@ -58,6 +58,16 @@ def test_slices_of_long_texts_join(monkeypatch):
     assert places == list(range(401))
 
 
+def test_different_texts_under_one_id(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, alone = text(300), text(120)
+    rows = [(1, text(900) + passage), (2, text(2000) + passage + text(50)), (2, alone), (2, alone), (3, passage[:150]), (3, text(700) + alone)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    wanted = [rows[0][1], rows[1][1].replace(passage, ""), alone, alone, "", rows[5][1][:700]]
+    assert sorted((r.doc_id, r.text, bytes(r.kept).decode()) for r in found) == sorted((*row, kept) for row, kept in zip(rows, wanted))
+
+
 def test_rows_without_repeats_or_ids(spark):
     df = spark.createDataFrame([(None, "y" * 300), (1, "z" * 99)], "doc_id long, text string")
     assert sorted(len(r.kept) for r in without_repeats(df).collect()) == [99, 300]
