@@ -28,9 +28,9 @@ def quantized(embedding: Column, scale: int = 256) -> Column:
 
 
 def best_of_tile(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int):
-    """(query number, row number, score) of each query's k best rows, ties to the smaller id.
+    """(query number, row number, score) of each query's k best rows, ties to the first ones.
 
-    ``row_ids`` must ascend. Products run in double precision where every sum
+    A row with the query's id is left out. Products run in double precision where every sum
     is exactly representable, else in 64-bit integers.
     """
     width = queries.shape[1]
@@ -62,44 +62,42 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, block_rows: int =
     score; equal scores go by ascending vec_id. Queries with fewer than k
     partners get them all.
 
-    Rows with a null id or vector take no part. An id that occurs more than
-    once counts once, with its smallest vector. Vectors are compared only with
-    vectors of the same length. An empty table gives an empty result.
+    Rows with a null id or vector take no part. Rows that share a vec_id all
+    count: a query leaves out only its own row, and each query row has a list of
+    its own. Vectors are compared only with vectors of the same length. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     rows = (
         vectors.where(F.col("vec_id").isNotNull() & F.col("vec").isNotNull())
-        .groupBy("vec_id")
-        .agg(F.min("vec").alias("vec"))
-        .withColumn("width", F.size("vec"))
+        .select("vec_id", "vec", F.size("vec").alias("width"), F.monotonically_increasing_id().alias("row"))
         .checkpoint()
     )
     queries = rows.where(is_query)
     row_blocks = max(1, -(-rows.count() // block_rows))
     query_blocks = max(1, -(-queries.count() // block_rows))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.withColumn("query_block", block(query_blocks)).withColumn("row_block", each(row_blocks))
     right = rows.withColumn("row_block", block(row_blocks)).withColumn("query_block", each(query_blocks))
 
     def tile(rows: pd.DataFrame) -> pd.DataFrame:
-        q, r = rows[rows["asks"]], rows[~rows["asks"]].sort_values("vec_id")
+        q, r = rows[rows["asks"]], rows[~rows["asks"]].sort_values(["vec_id", "row"])
         if q.empty or r.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "list": []}).astype("int64")
-        ids, row_ids = q["vec_id"].to_numpy(), r["vec_id"].to_numpy()
-        at, to, score = best_of_tile(np.stack(q["vec"]), ids, np.stack(r["vec"]), row_ids, k)
-        return pd.DataFrame({"query_id": ids[at], "vec_id": row_ids[to], "score": score, "list": r["row_block"].iloc[0]})
+            return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": [], "list": []}).astype("int64")
+        asking = q["row"].to_numpy()
+        at, to, score = best_of_tile(np.stack(q["vec"]), asking, np.stack(r["vec"]), r["row"].to_numpy(), k)
+        return pd.DataFrame({"query": asking[at], "query_id": q["vec_id"].to_numpy()[at], "vec_id": r["vec_id"].to_numpy()[to], "score": score, "list": r["row_block"].iloc[0]})
 
     both = left.withColumn("asks", F.lit(True)).unionByName(right.withColumn("asks", F.lit(False)))
-    lists = both.groupBy("width", "query_block", "row_block").applyInPandas(tile, "query_id long, vec_id long, score long, list long")
+    lists = both.groupBy("width", "query_block", "row_block").applyInPandas(tile, "query long, query_id long, vec_id long, score long, list long")
 
     order = [F.col("score").desc(), F.col("vec_id")]
     count = row_blocks
     while count > FAN_IN:
         count = -(-count // FAN_IN)
         lists = lists.withColumn("list", F.floor(F.col("list") / FAN_IN))
-        merged = Window.partitionBy("query_id", "list").orderBy(*order)
+        merged = Window.partitionBy("query", "list").orderBy(*order)
         lists = lists.withColumn("rank", F.row_number().over(merged)).where(F.col("rank") <= k).drop("rank")
-    last = Window.partitionBy("query_id").orderBy(*order)
+    last = Window.partitionBy("query").orderBy(*order)
     return lists.withColumn("rank", F.row_number().over(last)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -10,9 +10,9 @@ from binscope.llm.topk_search import quantized, top_k
 
 def brute_force(rows, k):
     out = []
-    for q, a in rows.items():
+    for own, (q, a) in enumerate(rows):
         if q % 10 == 0:
-            scores = sorted((-sum(x * y for x, y in zip(a, b)), v) for v, b in rows.items() if v != q and len(b) == len(a))
+            scores = sorted((-sum(x * y for x, y in zip(a, b)), v) for other, (v, b) in enumerate(rows) if other != own and len(b) == len(a))
             out += [(q, rank + 1, v, -s) for rank, (s, v) in enumerate(scores[:k])]
     return sorted(out)
 
@@ -22,11 +22,12 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark):
     good = {i: rng.integers(-2, 3, 4).tolist() for i in range(120)}
     good |= {i: [1, 1, 1, 1] for i in range(200, 240)}  # many equal vectors
     good |= {500: [2**40, 1, 0, 0], 510: [2**20 + 1, 1, 1, 1], 600: [5, 5], 601: [1, 2], 610: []}
-    odd = [(700, None), (None, [1, 1, 1, 1]), (3, good[3])]
-    df = spark.createDataFrame([*good.items(), *odd], "vec_id long, vec array<long>")
+    rows = [*good.items(), (3, good[3]), (7, [2, 2, 2, 2]), (7, [2, -2, 2, -2]), (20, [-2, 2, 2, 2]), (20, good[20])]  # ids that occur again
+    odd = [(700, None), (None, [1, 1, 1, 1])]
+    df = spark.createDataFrame([*rows, *odd], "vec_id long, vec array<long>")
     for block in (7, 4096):
         found = top_k(df, F.col("vec_id") % 10 == 0, 5, block_rows=block).collect()
-        assert sorted(map(tuple, found)) == brute_force(good, 5)
+        assert sorted(map(tuple, found)) == brute_force(rows, 5)
     assert top_k(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
