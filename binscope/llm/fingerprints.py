@@ -2,8 +2,8 @@
 
 A sketch keeps every shingle hash below a fixed share of the hash range, so it
 grows with its document and sketches of very unequal documents stay comparable.
-The sketch of two texts together is the union of their sketches. The smallest
-hash is always kept, so that no text with words has an empty sketch.
+The smallest hash is always kept, so that no text with words has an empty
+sketch. ``merged`` gives the sketch of the shingles of two texts together.
 """
 
 from __future__ import annotations
@@ -20,13 +20,23 @@ from binscope.llm.shingles import shingle_hashes
 
 WORDS = 5
 KEPT_SHARE = 1 / 4
+TOGETHER = 512
 _FIRST_ID = -(1 << 63)
 
 
-def sketch(text: bytes | None) -> np.ndarray:
+def _kept(hashes: np.ndarray, share: float) -> np.ndarray:
+    """Of ascending hashes those below ``share`` of the range, and the smallest in any case."""
+    return hashes[: max(1, int(np.searchsorted(hashes, share * 2**32)))]
+
+
+def sketch(text: bytes | None, share: float = KEPT_SHARE) -> np.ndarray:
     """The kept hashes (their upper 32 bits), ascending."""
-    hashes = np.unique(shingle_hashes(text, WORDS) >> np.uint64(32)).astype(np.uint32)
-    return hashes[: max(1, int(np.searchsorted(hashes, KEPT_SHARE * 2**32)))]
+    return _kept(np.unique(shingle_hashes(text, WORDS) >> np.uint64(32)).astype(np.uint32), share)
+
+
+def merged(a: np.ndarray, b: np.ndarray, share: float = KEPT_SHARE) -> np.ndarray:
+    """The sketch of all shingles that two sketches of this ``share`` stand for."""
+    return _kept(np.union1d(a, b), share)
 
 
 def as_text(hashes: np.ndarray) -> str:
@@ -84,11 +94,8 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = rows.slice(len(rows) - 1).to_batches()[0] if len(rows) else None
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """doc_id, text and ``next_text`` of ``docs``: the text of the next document by ascending doc_id.
-
-    The last document is followed by the first, a single one by itself. Rows
-    that repeat an id follow each other by text; null ids come first.
+def _ordered(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``borrowed``, sorted by doc_id within ranges for ``_pair_up``.
 
     Texts are shuffled once, into ranges of doc_id that begin with a document;
     each range borrows the document that begins the next one.
@@ -117,24 +124,65 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         items = pa.StructArray.from_arrays([pa.array(number, pa.int32()), pa.array(borrowed)], names=["range", "borrowed"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)
 
-    placed = (
+    return (
         keyed.select("doc_id", "text", "_key", F.explode(places("_key")).alias("_place"))
         .select("doc_id", "text", "_key", "_place.range", "_place.borrowed")
         .repartition(partitions, "range")
         .sortWithinPartitions("range", "borrowed", "_key", "text")
         .select("doc_id", "text", "borrowed")
     )
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``next_text`` of ``docs``: the text of the next document by ascending doc_id.
+
+    The last document is followed by the first, a single one by itself. Rows
+    that repeat an id follow each other by text; null ids come first.
+    """
     schema = docs.select("doc_id", "text", F.col("text").alias("next_text")).schema
-    return placed.mapInArrow(_pair_up, schema)
+    return _ordered(docs).mapInArrow(_pair_up, schema)
 
 
-def with_edited_text(pairs: DataFrame) -> DataFrame:
-    """Add n_chars and ``edited``: the text with its last quarter replaced by the start of the next text.
+def edited(text: str, following: str) -> str:
+    """``text`` with its last quarter replaced by the start of the next text.
 
-    A quarter is rounded down to whole code points; a shorter next text is used
-    up. Null texts count as empty.
+    A quarter is rounded down to whole code points; a shorter next text is used up.
+    """
+    quarter = len(text) // 4
+    return text[: len(text) - quarter] + following[:quarter]
+
+
+def _compare_pairs(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    for pairs in _pair_up(batches):
+        for at in range(0, len(pairs), TOGETHER):
+            ids, *columns = pairs.slice(at, TOGETHER).columns
+            texts, following = ([t or "" for t in c.to_pylist()] for c in columns)
+            prints = [sketch(t.encode(), share) for t in texts]
+            # The next text is nearly always the next row's.
+            after = [prints[i + 1] if i + 1 < len(texts) and t == texts[i + 1] else sketch(t.encode(), share) for i, t in enumerate(following)]
+            changed = [edited(*pair) for pair in zip(texts, following)]
+            others = [sketch(t.encode(), share) for t in changed]
+            columns = [
+                ids,
+                pa.array(map(len, texts), pa.int64()),
+                pa.array(changed, pa.string()),
+                pa.array(map(as_text, prints), pa.string()),
+                pa.array(map(as_text, others), pa.string()),
+                pa.array(map(similarity, prints, others), pa.float64()),
+                pa.array(map(similarity, prints, after), pa.float64()),
+            ]
+            yield pa.record_batch(columns, names=names)
+
+
+def compared_with_next(docs: DataFrame, share: float = KEPT_SHARE) -> DataFrame:
+    """How alike each document of ``docs`` is to an ``edited`` copy and to the next document.
+
+    Returns doc_id, n_chars, edited, fingerprint, edited_fingerprint,
+    near_edited and near_next. The next document is as in ``with_next_text``;
+    null texts count as empty. ``share`` is the part of all shingle hashes that
+    a fingerprint keeps: less of it makes large corpora's fingerprints shorter.
+    Texts are paired, sketched and compared in one pass of one Python function.
     """
-    text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.substring(text, F.lit(1), F.col("n_chars").cast("int") - quarter), F.substring(following, F.lit(1), quarter))
-    return pairs.withColumn("n_chars", F.length(text).cast("long")).withColumn("edited", edited)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return _ordered(docs).mapInArrow(lambda batches: _compare_pairs(batches, share), schema)

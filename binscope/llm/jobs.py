@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binscope.llm import fingerprints, html_extraction, language_id, mixing, personal_data, quality, repeated_text, simhash, topk_search
+from binscope.llm import clustering, fingerprints, html_extraction, language_id, lexical_search, mixing, personal_data, quality, repeated_text, simhash, topk_search
 from binscope.llm.byte_bpe import codec
+from binscope.llm.token_counts import token_counter
 from binscope.session import checkpoint_root, read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def _held_out(parts: int, part: int) -> Column:
@@ -99,22 +101,31 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and the next document's are."""
-    pairs = fingerprints.with_edited_text(fingerprints.with_next_text(read_table(spark, data_dir, "documents")))
-    printed = pairs.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.fingerprint("text").alias("fingerprint"),
-        fingerprints.fingerprint("edited").alias("edited_fingerprint"),
-        fingerprints.fingerprint("next_text").alias("_next"),
-    )
-    like = fingerprints.fingerprint_similarity
-    return printed.select(
-        "*", like("fingerprint", "edited_fingerprint").alias("near_edited"), like("fingerprint", "_next").alias("near_next")
-    ).drop("_next")
+    found = fingerprints.compared_with_next(read_table(spark, data_dir, "documents"))
+    return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints and near-duplicate groups of all documents."""
     found = simhash.with_components(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector of 64 components, after five rounds of moving them."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", topk_search.quantized(F.col("embedding")).alias("vec"))
+    found = clustering.cluster(vectors, 64, lambda kept: clustering.hashed_starts(kept, 40, seed=2), rounds=5)
+    return found.withColumn("centroid", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).withColumnRenamed("centroid", "centroid_sha256")
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which have more than 512 tokens."""
+    count = token_counter(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = read_table(spark, data_dir, "documents").select("doc_id", size.alias("n_bytes"), count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    return lexical_search.top_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -107,7 +107,9 @@ def mix_sources(
         key.alias("key"),
         size.cast("long").alias("size"),
     )
-    keyed = docs.drop("mix").withColumn("_p", part)
+    # The rows travel packed, so that no name of theirs can clash with one made here.
+    kept = [c for c in docs.columns if c != "mix"]
+    keyed = docs.select(F.struct(*kept).alias("_row"), part.alias("_p"))
 
     ranges = keyed.groupBy(F.col("_p.source").alias("_source"), F.col("_p.range").alias("_range")).agg(F.sum("_p.size").alias("_words"))
     ranges = ranges.checkpoint() if checkpoint_root(docs.sparkSession) else ranges
@@ -130,7 +132,7 @@ def mix_sources(
 
     inside = (
         Window.partitionBy("_p.source", "_p.range")
-        .orderBy("_p.key", doc_id, "_p.size")
+        .orderBy("_p.key", F.col("_row")[doc_id], "_p.size")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     here = (F.col("_p.source") == F.col("_source")) & (F.col("_p.range") == F.col("_range"))
@@ -147,10 +149,10 @@ def mix_sources(
         (epochs * words + last).alias("taken"),
         (epochs + ((last > 0) & (last * 2 >= words)).cast("long")).alias("copies"),
     )
-    return rows.withColumn("mix", mix).drop("_p", "_running", "_source", "_range", "_before", "_s")
+    return rows.select("_row.*", mix.alias("mix"))
 
 
 def write_out_copies(mixed: DataFrame) -> DataFrame:
     """One row for each whole copy that ``mix`` asks for, without the column ``mix``."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))).alias("_copy")
-    return mixed.select("*", copies).drop("_copy", "mix")
+    rows = F.struct(*[c for c in mixed.columns if c != "mix"])
+    return mixed.select(F.explode(F.array_repeat(rows, F.col("mix.copies").cast("int"))).alias("row")).select("row.*")

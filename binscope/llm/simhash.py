@@ -163,11 +163,13 @@ def with_components(docs: DataFrame, *, words: int = 3, distance: int = 3) -> Da
 def one_of_each_group(docs: DataFrame, *, words: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` without near-duplicates: of each group the document with the smallest doc_id stays.
 
-    All columns are kept. Of rows that share that doc_id one stays.
+    All columns are kept. Of rows that share that doc_id one stays. Texts are
+    fingerprinted once; survivors are found again by doc_id and a hash of the text.
     """
     checkpoint_root(docs.sparkSession)
-    marked = docs.withColumn("_print", fingerprint(F.col("text"), words))
-    prints = marked.select("doc_id", F.col("_print").alias("fingerprint")).checkpoint()
-    groups = near_duplicate_groups(prints, distance).select(F.col("fingerprint").alias("_print"), F.col("group").alias("_group"), F.col("component_id").alias("_first"))
-    firsts = marked.join(groups, "_print").where(F.col("doc_id").eqNullSafe(F.col("_first")))
-    return firsts.dropDuplicates(["_group"]).select(*docs.columns)
+    version = F.xxhash64("text")
+    prints = docs.select("doc_id", version.alias("version"), fingerprint(F.col("text"), words).alias("fingerprint")).checkpoint()
+    firsts = prints.join(near_duplicate_groups(prints, distance), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = firsts.groupBy("group").agg(F.min(F.struct("doc_id", "version")).alias("kept")).select("kept")
+    rows = docs.select(F.struct("doc_id", version.alias("version")).alias("kept"), F.struct("*").alias("doc"))
+    return rows.join(kept, "kept").dropDuplicates(["kept"]).select("doc.*")

@@ -26,8 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     trees = language_id.learn_languages(docs)
     if not trees.languages:
         return docs.where(language_id.has_letter("text"))
-    found = docs.withColumn("_l", language_id.language_of(trees, docs)("text"))
-    return found.where(F.col("_l.score") > 0).withColumn("lang", F.col("_l.lang")).select(*docs.columns)
+    # Nondeterministic, or Spark would score every text a second time to filter by the result.
+    found_in = language_id.language_of(trees, docs).asNondeterministic()
+    found = docs.select(F.struct("*").alias("doc"), found_in("text").alias("found")).where(F.col("found.score") > 0)
+    return found.select(*[F.col("found.lang").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
