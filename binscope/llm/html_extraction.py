@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -60,30 +60,50 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("page", -1)]
         #: Tags of all open elements, with the node that text in them belongs to; ``_UNSEEN`` in hidden ones.
-        self.open = [("page", 0)]
+        self.open: list[tuple[str, int]] = []
+        #: Where in ``open`` the elements of each tag are, the blocks that are shown, and the sealed elements.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks, self.seals = self.places["a block"], self.places["a seal"]
+        self._begin("page", 0)
         self.links = 0
         self.leaf: Node | None = None
         self.feed(html)
         self.close()
 
+    def _listed(self, tag: str, inside: int) -> list[list[int]]:
+        """The lists that hold the place of such an element."""
+        block = [self.blocks] if inside != _UNSEEN and tag not in INLINE else []
+        return [self.places[tag], *block, *([self.seals] if tag in _SEALED else [])]
+
+    def _begin(self, tag: str, inside: int) -> None:
+        for places in self._listed(tag, inside):
+            places.append(len(self.open))
+        self.open.append((tag, inside))
+
+    def _close_from(self, depth: int) -> None:
+        """Close all elements from this place on."""
+        while len(self.open) > depth:
+            for places in self._listed(*self.open.pop()):
+                places.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in _IN_HEAD:
-            self.open.pop()
-        elif tag == "body" and ("head", _UNSEEN) in self.open:
-            del self.open[self.open.index(("head", _UNSEEN)) :]
+            self._close_from(len(self.open) - 1)
+        elif tag == "body" and self.places["head"]:
+            self._close_from(self.places["head"][0])
         around, inside = self.open[-1]
         if inside == _UNSEEN or tag in HIDDEN:
-            if tag in ("button", "select") and (tag, _UNSEEN) in self.open or tag == around == "option":  # these never nest
+            if tag in ("button", "select") and self.places[tag] or tag == around == "option":  # these never nest
                 self._end(tag)
             if tag not in VOID and around not in _PLAIN:
-                self.open.append((tag, _UNSEEN))
+                self._begin(tag, _UNSEEN)
             return
         if tag in INLINE:
             if tag in ("br", "img", "mtd") and self.leaf:
                 self.leaf.text.append(" ")
             self.links += tag == "a"
             if tag not in VOID:
-                self.open.append((tag, inside))
+                self._begin(tag, inside)
             return
         self.leaf, self.links = None, 0
         block = self.nodes[inside].tag
@@ -96,19 +116,19 @@ class PageTree(HTMLParser):
         names = _NAMES.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
         label = {"1": True, "0": False}.get(given.get(LABEL) or "", self.nodes[parent].label)
         self.nodes.append(Node(tag, parent, tuple(dict.fromkeys(names)), label=label))
-        self.open.append((tag, len(self.nodes) - 1))
+        self._begin(tag, len(self.nodes) - 1)
 
     def _end(self, tag: str) -> bool:
         """Close the innermost open ``tag`` with all in it; whether that ends or touches text that is shown."""
         shown = self.open[-1][1] != _UNSEEN
-        for depth in range(len(self.open) - 1, 0, -1):
-            name, inside = self.open[depth]
-            if name == tag:
-                del self.open[depth:]
-                return inside != _UNSEEN
-            if name in _SEALED or tag in INLINE and inside != _UNSEEN and name not in INLINE:
-                break
-        return shown
+        depth = self.places[tag][-1] if self.places[tag] else 0
+        # Sealed elements hold all end tags from outside, shown blocks those of inline elements.
+        held = [self.seals, self.blocks] if tag in INLINE else [self.seals]
+        if depth == 0 or any(places and places[-1] > depth for places in held):
+            return shown
+        inside = self.open[depth][1]
+        self._close_from(depth)
+        return inside != _UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
         if not self._end(tag):
@@ -120,7 +140,7 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():  # text ends a head, too
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
         inside = self.open[-1][1]
         if inside == _UNSEEN:
             return

@@ -27,7 +27,8 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/:@]+:[^\s/@]+@[^\s/:@]+")
-_SECRET = re.compile(r"""[\w-]*["']?[ \t]*[:=][ \t]*["']?([^\s"']{8,})""")
+_WORD_END = re.compile(r"[\w-]*")
+_SECRET = re.compile(r"""[\w-]*+["']?[ \t]*[:=][ \t]*["']?([^\s"']{8,})""")
 _ACCOUNT = re.compile(r"[ \t:]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 #: Characters of an IBAN by country.
 _ACCOUNT_SIZES = {
@@ -115,7 +116,9 @@ def _expand(kind: str, text: str, at: int, end: int, free: int) -> tuple[int, in
         return m and (start, m.end(), True)
     if kind == "secret":
         m = _SECRET.match(text, end)
-        return m and (*m.span(1), any(c in _DIGITS for c in m[1]))
+        if not m:  # nor will any other anchor in the same word match
+            return end, _WORD_END.match(text, end).end(), False
+        return *m.span(1), any(c in _DIGITS for c in m[1])
     return _account(text, end)
 
 

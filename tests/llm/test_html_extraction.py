@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from itertools import product
 
 import pytest
@@ -82,3 +83,11 @@ def test_odd_pages(spark):
     texts = [r[0] for r in found]
     assert texts[:2] == ["", ""] and texts[4] == "cut off in the mid" and texts[7] == "no end of head"
     assert len(PageTree("<ul><li>a<li>b</ul>").nodes) == 6
+
+
+@pytest.mark.parametrize("part", ["<b></i>", "<select><b></i>", "<template><b></div>"])
+def test_time_is_near_the_length_of_pages_with_unclosed_tags(part):
+    html = part * (1_000_000 // len(part))
+    began = time.perf_counter()
+    PageTree(html)
+    assert time.perf_counter() - began < 5

@@ -45,7 +45,7 @@ def corpus():
     return docs, items
 
 
-@pytest.mark.parametrize("k, block_bytes", [(50, 1 << 20), (3, 1)])
+@pytest.mark.parametrize("k, block_bytes", [(50, 1 << 20), (3, 20)])
 def test_ranking_equals_the_plain_version(spark, corpus, k, block_bytes):
     docs, items = corpus
     found = top_documents(

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from binscope.llm.personal_data import find_spans, passes_luhn, personal_data, redact, redacted
@@ -65,3 +67,11 @@ def test_columns_with_odd_rows(spark):
     got = df.select(F.size(personal_data(F.col("text"))), redacted(F.col("text"))).collect()
     assert [r[0] for r in got] == [2, 0, 0, 0, 1]
     assert [r[1] for r in got][:4] == ["mail <email> or <ip>", None, "", "clean text"]
+
+
+@pytest.mark.parametrize("part", ["token", "api_key-", "a@", "+1 ", "1.", "://a:b", "IBAN ", "4 1-", "secret = ", "@a.", "12"])
+def test_time_is_near_the_length_of_the_text(part):
+    text = part * (1_000_000 // len(part))
+    began = time.perf_counter()
+    find_spans(text)
+    assert time.perf_counter() - began < 5
