@@ -3,8 +3,8 @@
 Models over tens of columns need sums of outer products (a covariance, a
 Newton Hessian). Writing those as hundreds of SQL aggregate expressions makes
 code generation slow, so each partition reduces its Arrow batches with NumPy
-into one row of partial sums, and the executors add those up. The driver gets
-the finished sums only; row data never leaves its task.
+into one row of partial sums, and the executors add those up as whole arrays.
+The driver gets the finished sums only; row data never leaves its task.
 """
 
 from __future__ import annotations
@@ -13,18 +13,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTIAL_SCHEMA = "n double, s array<double>, ss array<double>, extra array<double>"
 
 
+def added_up(partials: DataFrame, key: str, sums: Column) -> dict[int, np.ndarray]:
+    """The sum of the equally long arrays ``sums`` for every ``key``, one row each."""
+    found = partials.select(key, array_to_vector(sums).alias("sums")).groupBy(key).agg(Summarizer.sum(F.col("sums")).alias("sums"))
+    return {row[0]: row[1].toArray() for row in found.collect()}
+
+
 def _collect_sum(partials: DataFrame, p: int, extra_len: int):
-    """Sums of all partials: one row per number reaches the driver, however many partitions there are."""
-    numbers = F.posexplode(F.concat(F.array("n"), "s", "ss", "extra")).alias("i", "x")
-    total = np.zeros(1 + p + p * p + extra_len)
-    for i, x in partials.select(numbers).groupBy("i").agg(F.sum("x")).collect():
-        total[i] = x
+    parts = F.concat(F.array("n"), "s", "ss", "extra")
+    total = added_up(partials.withColumn("all", F.lit(0)), "all", parts).get(0, np.zeros(1 + p + p * p + extra_len))
     n, s, ss, extra = np.split(total, [1, 1 + p, 1 + p + p * p])
     return float(n[0]), s, ss.reshape(p, p), extra
 
@@ -48,6 +53,26 @@ def centred_cross_products(df: DataFrame, columns: list[str], mean: np.ndarray)
     return n, ss
 
 
+def products_by_group(df: DataFrame, columns: list[str], group: str) -> dict[int, np.ndarray]:
+    """For every value of the int column ``group`` the sum over its rows of z z^T, z being (1, columns)."""
+    p = len(columns) + 1
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            rows = b.to_numpy(dtype=float)
+            z = np.hstack([np.ones((len(rows), 1)), rows[:, 1:]])
+            for g in np.unique(rows[:, 0]):
+                part = z[rows[:, 0] == g]
+                total[int(g)] = total.get(int(g), 0.0) + part.T @ part
+        if total:
+            yield pd.DataFrame({"group": list(total), "sums": [x.ravel().tolist() for x in total.values()]})
+
+    numbers = [F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]
+    partials = df.select(F.col(group).cast("double").alias("group"), *numbers).mapInPandas(reduce, "group int, sums array<double>")
+    return {g: x.reshape(p, p) for g, x in added_up(partials, "group", F.col("sums")).items()}
+
+
 def logistic_newton_terms(df: DataFrame, columns: list[str], beta: np.ndarray, label: str, weight: str | None):
     """Weighted loss, gradient and Hessian sums of the logistic loss at ``beta``.
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binscope.operators.gram import added_up
 from binscope.operators.logreg import LogisticModel
 
 MAX_STEPS = 100
@@ -28,7 +29,8 @@ class Design:
 
     Its inputs are ``inputs @ (1, features)``: one row of numbers per input. The
     penalty is the sum of |w| (l1) or of w^2 / 2 (l2) and spares the intercept.
-    Rows whose group is among ``groups`` are trained on.
+    Rows whose group is among ``groups`` are trained on; those of label 0 and 1
+    weigh as ``weights`` say.
     """
 
     inputs: np.ndarray
@@ -36,6 +38,7 @@ class Design:
     C: float = 1.0
     penalty: str = "l2"
     fit_intercept: bool = True
+    weights: tuple[float, float] = (1.0, 1.0)
 
     def all_inputs(self) -> np.ndarray:
         one = np.eye(1, self.inputs.shape[1])
@@ -68,33 +71,29 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
         yield rows[:, 0], rows[:, 1], np.hstack([np.ones((len(rows), 1)), rows[:, 2:]])
 
 
-def _summed(partials: DataFrame) -> dict[int, np.ndarray]:
-    """Each model's sums over all partitions, added up on the executors."""
-    numbers = partials.select("model", F.posexplode("sums").alias("i", "x")).groupBy("model", "i").agg(F.sum("x").alias("x"))
-    table = numbers.toPandas().sort_values(["model", "i"])
-    return {int(model): rows["x"].to_numpy() for model, rows in table.groupby("model")}
+def _sums_per_model(rows: DataFrame, models: list[tuple[int, frozenset[int], tuple[float, float], np.ndarray]], with_slopes: bool) -> dict[int, np.ndarray]:
+    """Per model number: rows, rows predicted right and loss, then gradient and Hessian if asked for.
 
-
-def _sums_per_model(rows: DataFrame, models: list[tuple[int, frozenset[int], np.ndarray]], with_slopes: bool) -> dict[int, np.ndarray]:
-    """Per model number: rows, rows predicted right and loss, then gradient and Hessian if asked for."""
+    A model is given as its number, groups of rows, weights of the two labels and coefficients.
+    """
 
     def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for group, y_all, z_all in _batches(frames):
             picked = {groups: np.isin(group, list(groups)) for groups in {m[1] for m in models}}
             parts = {groups: (y_all[at], z_all[at]) for groups, at in picked.items()}
-            for number, groups, beta in models:
+            for number, groups, weights, beta in models:
                 y, z = parts[groups]
-                m = z @ beta
-                found = [np.array([len(y), ((m > 0) == y).sum(), (np.logaddexp(0.0, m) - y * m).sum()])]
+                m, w = z @ beta, np.where(y == 1, weights[1], weights[0])
+                found = [np.array([len(y), ((m > 0) == y).sum(), (w * (np.logaddexp(0.0, m) - y * m)).sum()])]
                 if with_slopes:
                     p = np.exp(-np.logaddexp(0.0, -m))
-                    found += [z.T @ (p - y), ((z * (p * (1 - p))[:, None]).T @ z).ravel()]
+                    found += [z.T @ (w * (p - y)), ((z * (w * p * (1 - p))[:, None]).T @ z).ravel()]
                 total[number] = total.get(number, 0) + np.concatenate(found)
         if total:
             yield pd.DataFrame({"model": list(total), "sums": [x.tolist() for x in total.values()]})
 
-    return _summed(rows.mapInPandas(reduce, "model int, sums array<double>"))
+    return added_up(rows.mapInPandas(reduce, "model int, sums array<double>"), "model", F.col("sums"))
 
 
 def _l1_step(w: np.ndarray, g: np.ndarray, h: np.ndarray, charged: np.ndarray) -> np.ndarray:
@@ -126,7 +125,7 @@ def fit_together(df: DataFrame, features: list[str], designs: list[Design], grou
     length, best = np.ones(len(designs)), np.full(len(designs), np.inf)
     todo = list(range(len(designs)))
     for _ in range(MAX_STEPS):
-        sums = _sums_per_model(rows, [(k, designs[k].groups, inputs[k].T @ weights[k]) for k in todo], True)
+        sums = _sums_per_model(rows, [(k, designs[k].groups, designs[k].weights, inputs[k].T @ weights[k]) for k in todo], True)
         going_on = []
         for k in todo:
             d, z, width = designs[k], inputs[k], len(features) + 1
@@ -161,6 +160,6 @@ def judge(df: DataFrame, models: list[LogisticModel], groups: list[frozenset[int
     All models have the same features. Means over no rows are nan.
     """
     rows = _arrow_rows(df, models[0].features, group, label)
-    sums = _sums_per_model(rows, [(k, groups[k], np.r_[m.intercept, m.coefficients]) for k, m in enumerate(models)], False)
+    sums = _sums_per_model(rows, [(k, groups[k], (1.0, 1.0), np.r_[m.intercept, m.coefficients]) for k, m in enumerate(models)], False)
     found = [sums.get(k, np.zeros(3)) for k in range(len(models))]
     return [(int(n), float(right / n), float(loss / n)) if n else (0, np.nan, np.nan) for n, right, loss in found]

@@ -7,7 +7,10 @@ repartitioned or re-read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binscope.functions import hex8_bucket
@@ -25,9 +28,62 @@ def holdout_flag(seed: int = 123, fraction: float = 0.3, ids: tuple[str, ...] =
     return (hex8_bucket(text) % HASH_SCALE) < F.lit(threshold)
 
 
-def holdout_split(df: DataFrame, seed: int = 123, fraction: float = 0.3, flag: str = "in_30") -> DataFrame:
-    """Add the boolean ``flag`` column of the seeded hold-out split."""
-    return df.withColumn(flag, holdout_flag(seed, fraction))
+def holdout_split(
+    df: DataFrame, seed: int = 123, fraction: float = 0.3, flag: str = "in_30", ids: tuple[str, ...] = ("source_file", "row_no", "copy")
+) -> DataFrame:
+    """Add the boolean ``flag`` column of the seeded hold-out split of rows with identity ``ids``."""
+    return df.withColumn(flag, holdout_flag(seed, fraction, ids))
+
+
+def exact_split(
+    df: DataFrame,
+    ids: tuple[str, ...],
+    label: str = "label",
+    fraction: float = 0.3,
+    seed: int = 123,
+    folds: int = 5,
+    bucket_rows: int = 100_000,
+) -> DataFrame:
+    """Add ``in_test`` and ``fold``: a test set of exact size, and stratified folds of the other rows.
+
+    Rows are ordered by the MD5 of '<seed>:<id1>:<id2>:...'. The first
+    ceil(fraction * n) are the test set. The others are numbered within their
+    label in the same order and dealt to folds 0 to ``folds`` - 1 in turn; test
+    rows have no fold. Few labels are expected; null counts as one.
+
+    No task sorts all rows: the first digits of the hash cut them into buckets
+    of about ``bucket_rows``, whose counts tell where each bucket begins.
+    """
+    total = df.count()
+    size = math.ceil(Fraction(str(fraction)) * total)
+    digits = max(1, math.ceil(math.log(max(total / bucket_rows, 1), 16)))
+    hashed = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in ids]))
+    rows = df.select(F.struct(*df.columns).alias("row"), F.col(label).alias("label"), hashed.alias("hash"), F.substring(hashed, 1, digits).alias("bucket"))
+    order = ["hash", *[F.col("row")[c] for c in ids]]
+
+    before = lambda *by: F.coalesce(F.sum("n").over(Window.partitionBy(*by).orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Buckets are numbered, so that a range of them can end before the current one.
+    counts = rows.groupBy(F.conv("bucket", 16, 10).cast("long").alias("bucket"), "label").agg(F.count("*").alias("n"))
+    starts = counts.select("bucket", "label", "n", before().alias("before"), before("label").alias("before_in_label"))
+
+    # Test rows of each label: those before the bucket in which the test set ends, and its first ones in there.
+    number = F.conv("bucket", 16, 10).cast("long")
+    edge = starts.where(F.col("before") < size).agg(F.max(F.struct("bucket", "before"))).first()[0]
+    tested: dict = {}
+    if edge:
+        inside = rows.where(number == edge["bucket"]).orderBy(*order).limit(size - edge["before"]).groupBy("label").count()
+        for value, n in [*starts.where(F.col("bucket") < edge["bucket"]).groupBy("label").agg(F.sum("n")).collect(), *inside.collect()]:
+            tested[value] = tested.get(value, 0) + n
+    in_label: Column = F.lit(0)
+    for value, n in tested.items():
+        in_label = F.when(F.col("label").eqNullSafe(F.lit(value)), F.lit(n)).otherwise(in_label)
+
+    first = starts.select(F.col("bucket").alias("b"), F.col("label").alias("l"), "before", "before_in_label")
+    placed = rows.join(first, (number == F.col("b")) & F.col("label").eqNullSafe(F.col("l")))
+    place = lambda *by: F.row_number().over(Window.partitionBy("bucket", *by).orderBy(*order)) - 1
+    ranked = placed.select("row", "label", (F.col("before") + place()).alias("place"), (F.col("before_in_label") + place("label")).alias("place_in_label"))
+    fold = F.when(F.col("place") >= size, F.pmod(F.col("place_in_label") - in_label, F.lit(folds)).cast("int"))
+    return ranked.select("row.*", (F.col("place") < size).alias("in_test"), fold.alias("fold"))
 
 
 def _fold_boundaries(n_before: int, n_class: int, k: int) -> list[int]:

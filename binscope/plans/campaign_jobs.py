@@ -10,6 +10,8 @@ from binscope.operators import splits
 from binscope.operators.campaigns import (
     CATEGORY,
     IDENTITY,
+    NEWEST_ORDER,
+    REQUIRED_FOR_FEATURES,
     campaign_recipe,
     category_root,
     category_slug,
@@ -21,6 +23,7 @@ from binscope.operators.encoding import sorted_levels
 from binscope.operators.features import FeatureMatrix, build_feature_matrix, to_long, unscaled_matrix
 from binscope.operators.scaling import fit_moments
 from binscope.session import new_run_folder, read_table, write_table
+from binscope.sources.keyed_table import newest_per_key
 
 
 def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +146,14 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_folds(kept, k=15).select(*IDENTITY, "label", "fold")
 
 
+def split_campaigns_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished campaigns, each as last exported: 30% of them, rounded up, for testing, the others in 5 stratified folds."""
+    columns = ["campaign_id", *NEWEST_ORDER, "state", *REQUIRED_FOR_FEATURES]
+    newest = newest_per_key(campaign_rows(spark, data_dir).select(*columns), "campaign_id", NEWEST_ORDER)
+    kept = kept_rows(newest, with_copy=False).select("campaign_id", F.col("label").cast("int").alias("label"))
+    return splits.exact_split(kept, ("campaign_id",))
+
+
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balancing weight n / (2 n_label) of each label of the kept rows."""
     return splits.balanced_weights(kept_rows(campaign_rows(spark, data_dir), with_copy=False))
