@@ -13,8 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,11 @@ PARTIAL_SCHEMA = "n double, s array<double>, ss array<double>, extra array<doubl
 
 
 def added_up(partials: DataFrame, key: str, sums: Column) -> dict[int, np.ndarray]:
-    """The sum of the equally long arrays ``sums`` for every ``key``, one row each."""
-    found = partials.select(key, array_to_vector(sums).alias("sums")).groupBy(key).agg(Summarizer.sum(F.col("sums")).alias("sums"))
-    return {row[0]: row[1].toArray() for row in found.collect()}
+    """The sum of the equally long arrays ``sums`` for every ``key``; each partition sends one row per key."""
+    parts = partials.groupBy(key).agg(F.collect_list(sums).alias("parts"))
+    nothing = F.transform(F.get("parts", F.lit(0)), lambda x: F.lit(0.0))
+    total = F.aggregate("parts", nothing, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    return {row[0]: np.array(row[1]) for row in parts.select(key, total).collect()}
 
 
 def _collect_sum(partials: DataFrame, p: int, extra_len: int):

@@ -26,6 +26,7 @@ from binscope.operators.pca import (
     components_table,
     explained_variance_table,
     fit_pca,
+    fit_pca_without_each,
     ranked_loadings,
 )
 from binscope.plans.campaign_jobs import campaign_rows, feature_matrix, stored_feature_matrix
@@ -209,9 +210,10 @@ def grid_search(matrix: FeatureMatrix, folds: int = GRID_FOLDS) -> list[list[flo
     fit_rows, _ = _sides(matrix)
     folded = splits.stratified_folds(fit_rows, k=folds).persist(StorageLevel.MEMORY_AND_DISK)
     designs, held_out = [], []
+    components = fit_pca_without_each(folded, matrix.features, "fold")
     for fold in range(folds):
         others = frozenset(range(folds)) - {fold}
-        scores = fit_pca(folded.where(F.col("fold") != fold), matrix.features).score_weights(N_COMPONENTS)
+        scores = components[fold].score_weights(N_COMPONENTS)
         designs += [Design(scores, others, **candidate) for candidate in grid_candidates()]
         held_out += [frozenset({fold})] * len(grid_candidates())
     models = fit_together(folded, matrix.features, designs, "fold")

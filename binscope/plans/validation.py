@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,14 @@ from pyspark.sql import functions as F
 
 from binscope.functions import utc_year
 from binscope.operators import splits
-from binscope.operators.campaigns import CATEGORY, campaign_recipe
+from binscope.operators.campaigns import CATEGORY, NEWEST_ORDER, campaign_recipe
+from binscope.operators.comparison import FoldedRows, Model, component_classifier, cross_validate, logistic, majority, single_feature
 from binscope.operators.features import Recipe, feature_values
 from binscope.operators.joint_fits import Design, chosen_features, fit_together, judge
 from binscope.operators.metrics import auc
 from binscope.plans.campaign_jobs import campaign_rows, feature_matrix
-from binscope.plans.quality_jobs import NEWEST_ORDER
+from binscope.plans.components import HOLDOUT_C, N_COMPONENTS
+from binscope.plans.screens import C_SCREEN, with_folds
 from binscope.sources.keyed_table import newest_per_key
 
 
@@ -37,6 +41,20 @@ def joint_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "left_out string, n_features int, log_loss double, accuracy double")
 
 
+def compare_success_models(spark: SparkSession, data_dir: str, more: Mapping[str, Model] | None = None) -> DataFrame:
+    """Seven cross-validated metrics of several success models, and of ``more`` that the caller brings, on the same 15 folds."""
+    matrix = feature_matrix(spark, data_dir)
+    rows = FoldedRows(with_folds(matrix).persist(StorageLevel.MEMORY_AND_DISK), matrix.features)
+    models = {
+        "logistic": logistic(C=1.0),
+        "balanced": logistic(C=C_SCREEN, balanced=True),
+        "components": component_classifier(N_COMPONENTS, HOLDOUT_C),
+        "goal": single_feature("goal"),
+        "majority": majority,
+    }
+    return cross_validate(rows, {**models, **(more or {})})[1]
+
+
 def _standardized_inputs(recipe: Recipe, levels: dict[str, list[str]], stats: list, names: list[str]) -> np.ndarray:
     """Weights of (1, unscaled features) that standardize them over the rows that ``stats`` describe.
 
