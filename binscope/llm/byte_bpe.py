@@ -28,8 +28,8 @@ OTHER, SPACE, LETTER, NUMBER = range(4)
 
 NEVER = np.iinfo(np.int32).max
 LONG_PIECE = 512
-KNOWN_PIECES = 400_000
-TOGETHER = 2_000_000
+KNOWN_PIECES = 200_000
+TOGETHER = 1_000_000
 
 
 @lru_cache(1)
