@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: How a byte-level vocabulary splits a text; pairs are merged only inside a piece.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 1_000_000
 LONGEST_KNOWN = 64
 PAIR_BITS = 32
 GONE = 1 << PAIR_BITS - 1  # a symbol that no pair has
