@@ -7,11 +7,12 @@ expressions, so they stay inside whole-stage code generation.
 from binscope.functions.hashing import hex8_bucket
 from binscope.functions.json import json_string_member, slug_root
 from binscope.functions.numeric import rounded_ratio
-from binscope.functions.text import char_count, is_blank, word_count
+from binscope.functions.text import char_count, distinct_words, is_blank, word_count
 from binscope.functions.time import utc_month, utc_month_start, utc_year, whole_days
 
 __all__ = [
     "char_count",
+    "distinct_words",
     "hex8_bucket",
     "is_blank",
     "json_string_member",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD_PATTERN)).cast("int")
 
 
+def distinct_words(*texts: Column) -> Column:
+    """The different words of all texts together, A to Z read as a to z; a null text has none."""
+    lower = F.translate(F.concat_ws(" ", *texts), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(F.regexp_extract_all(lower, F.lit(WORD_PATTERN), F.lit(0)))
+
+
 def char_count(text: Column) -> Column:
     """Length in Unicode code points; null for a null text."""
     return F.length(text).cast("int")
