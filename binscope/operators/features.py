@@ -129,12 +129,16 @@ def to_long(matrix: FeatureMatrix) -> DataFrame:
     return matrix.df.unpivot([*matrix.recipe.ids, "label"], matrix.features, "feature", "value")
 
 
-def score_rows(rows: DataFrame, matrix: FeatureMatrix, keep: list[str]) -> DataFrame:
-    """Other rows of the same kind, standardized as the matrix's rows were.
+def unscaled_rows(rows: DataFrame, recipe: Recipe, levels: Mapping[str, list[str]], keep: list[str | Column]) -> DataFrame:
+    """``keep`` and the unscaled features of other rows of the same kind, with the category levels of a matrix.
 
-    A category level not among the fitted ones gives 0 in every column of its
-    category before scaling, as a null does.
+    A category level not among them gives 0 in every column of its category, as a null does.
     """
-    values = matrix.recipe.values(rows, keep)
-    design = values.select(*keep, *[c.alias(n) for n, c in matrix.recipe.design(matrix.levels).items()])
+    values = recipe.values(rows, keep)
+    return values.select(*values.columns[: len(keep)], *[c.alias(n) for n, c in recipe.design(levels).items()])
+
+
+def score_rows(rows: DataFrame, matrix: FeatureMatrix, keep: list[str]) -> DataFrame:
+    """Other rows of the same kind, standardized as the matrix's rows were."""
+    design = unscaled_rows(rows, matrix.recipe, matrix.levels, keep)
     return design.select(*keep, *[matrix.moments.scaled(f).alias(f) for f in matrix.features])

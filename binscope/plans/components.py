@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from binscope.operators import splits
 from binscope.operators.campaigns import IDENTITY
-from binscope.operators.features import FeatureMatrix, score_rows
+from binscope.operators.features import FeatureMatrix, Recipe, score_rows
 from binscope.operators.joint_fits import Design, fit_together, judge
 from binscope.operators.logreg import LogisticModel, accuracy_of, fit_newton
 from binscope.operators.metrics import classification_report, confusion_counts
@@ -108,11 +108,15 @@ def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(m.df, [*IDENTITY, "label"])
 
 
+def live_rows(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Rows of running campaigns that have all that the model needs."""
+    return rows.where((F.col("state") == F.lit("live")) & recipe.complete())
+
+
 def live_scores(matrix: FeatureMatrix, model: LogisticModel, rows: DataFrame) -> DataFrame:
     """Probability and prediction of live rows, standardized like the kept rows."""
     keep = ["source_file", "row_no", "campaign_id"]
-    live = rows.where((F.col("state") == F.lit("live")) & matrix.recipe.complete())
-    return model.predict(score_rows(live, matrix, keep), keep).drop("margin")
+    return model.predict(score_rows(live_rows(rows, matrix.recipe), matrix, keep), keep).drop("margin")
 
 
 def score_live_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

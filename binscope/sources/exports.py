@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
 
 # The twelve columns the analysis reads, with their types.
 ANALYSIS_COLUMNS = {
@@ -173,13 +173,9 @@ def _typed(c: str, dtype) -> Column:
     return v
 
 
-def typed_records(raw: DataFrame) -> DataFrame:
-    """Apply null tokens and the analysis types to text records."""
-    return raw.select(
-        "path",
-        "record_no",
-        *[_typed(c, t).alias(c) for c, t in ANALYSIS_COLUMNS.items()],
-    )
+def typed_records(raw: DataFrame, columns: Mapping[str, DataType] = ANALYSIS_COLUMNS) -> DataFrame:
+    """Apply null tokens and the types of ``columns`` to text records."""
+    return raw.select("path", "record_no", *[_typed(c, t).alias(c) for c, t in columns.items()])
 
 
 def load_exports(entries: DataFrame, cap: int | None = None, folder: str = "landing/") -> tuple[DataFrame, DataFrame]:
