@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from binscope.operators import joint_fits
 from binscope.operators.joint_fits import Design, chosen_features, fit_together, judge
 from binscope.operators.metrics import auc
 from binscope.plans import components, validation
@@ -129,3 +130,31 @@ def test_yearly_backtest(spark, small_dir):
             assert row["auc"] == pytest.approx(((gaps > 0) + (gaps == 0) / 2).mean())
         checked += 1
     assert checked and not found
+
+
+def test_l1_steps_are_exact_when_inputs_are_nearly_the_same():
+    # Made-up Hessian of two inputs that differ little: plain coordinate descent creeps along their sum.
+    draw = np.random.default_rng(8)
+    z = draw.normal(0, 1, (4_000, 6))
+    z[:, 1] = z[:, 0] + 1e-3 * z[:, 1]
+    h, g, charged = z.T @ z, z.T @ draw.normal(0, 1, 4_000) - 3 * (z.T @ z)[:, 0], np.r_[0.0, np.ones(5)]
+    new = joint_fits._l1_step(np.zeros(6), g, h, charged)
+    slope = g + h @ new
+    assert np.allclose((slope + charged * np.sign(new))[(new != 0)], 0, atol=1e-6)
+    assert (np.abs(slope[new == 0]) <= charged[new == 0] + 1e-6).all()
+
+
+def test_fits_of_large_tables_start_near_their_end(spark, monkeypatch):
+    # Made-up rows with two inputs; the label follows the first one.
+    rows = spark.range(4_000).select((F.col("id") % 5).cast("int").alias("fold"), F.randn(1).alias("a"), F.randn(2).alias("b"), F.rand(3).alias("r"))
+    rows = rows.withColumn("label", (F.col("r") < 1 / (1 + F.exp(-2 * F.col("a")))).cast("int")).persist()
+    designs = [joint_fits.Design(np.eye(3)[1:], frozenset(range(5)) - {k}, penalty=p) for k in range(2) for p in ("l1", "l2")]
+    passes, sums = [], joint_fits._sums_per_model
+    monkeypatch.setattr(joint_fits, "_sums_per_model", lambda *a: passes.append(1) or sums(*a))
+    cold = joint_fits.fit_together(rows, ["a", "b"], designs, "fold")
+    before = len(passes)
+    monkeypatch.setattr(joint_fits, "START_ROWS", 1_000)
+    warm = joint_fits.fit_together(rows, ["a", "b"], designs, "fold")
+    assert len(passes) - before < before
+    for x, y in zip(cold, warm):
+        assert np.allclose(np.r_[x.intercept, x.coefficients], np.r_[y.intercept, y.coefficients], atol=1e-8)
